@@ -15,9 +15,13 @@ def missing_to_null(c: Column | str, tokens: Sequence[str] = NA_TOKENS) -> Colum
 
     Matching is exact and case-sensitive, so ``' NA'`` and ``' '`` stay text.
     """
-    c = F.col(c) if isinstance(c, str) else c
     if not tokens:
-        return c
+        return F.col(c) if isinstance(c, str) else c
+    if isinstance(c, str):
+        # One SQL expression per column keeps plan building cheap for wide rows.
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 

@@ -1,0 +1,38 @@
+"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters while it reads its Arrow batches;
+when a batch pushes it past ``k``, every counter drops by the (k+1)-th
+largest count. The per-task summaries are then added up by item. Every
+estimate is at most the true count and at most n/(k+1) below it, where n is
+the number of rows, so items above a share s of the rows are all found when
+s > 1/(k+1).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarize(column: str, k: int):
+    import pandas as pd
+
+    def run(batches):
+        counts: dict = {}
+        for pdf in batches:
+            for item, c in pdf[column].value_counts(dropna=True).items():
+                counts[item] = counts.get(item, 0) + int(c)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                counts = {i: c - cut for i, c in counts.items() if c > cut}
+        yield pd.DataFrame({"item": pd.Series(list(counts), dtype="object"),
+                            "count": pd.Series(list(counts.values()), dtype="int64")})
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """(item, count_est) for items that survive the summaries."""
+    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summarize(column, k), "item string, count long")
+    return partial.groupBy("item").agg(F.sum("count").alias("count_est"))

@@ -24,7 +24,6 @@ def load_landed(warehouse: Warehouse, sale_rows: DataFrame, glob: str = DEFAULT_
                 all_or_nothing: bool = False, tokens=NA_TOKENS, on_table_written=None) -> LoadResult:
     """Load the loadable rows of ``sale_rows`` as one batch. Seq continues
     after the highest seq the warehouse has loaded."""
-    warehouse.create()
     history = warehouse.batches()
     bid = batch_id if batch_id is not None else (history[-1].batch_id if history else 0) + 1
     start = max([b.max_seq for b in history if b.batch_id < bid], default=0)

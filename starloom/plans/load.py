@@ -17,6 +17,7 @@ a rerun of N replaces its own output and nothing else):
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from starloom.operators.records import DATES, TYPED
 from starloom.operators.scd1 import merge
 from starloom.plans import dimensions
 from starloom.plans.storage import Warehouse
-from starloom.session import broadcast_if_small, materialize, timestamp_lit
+from starloom.session import materialize, timestamp_lit
 
 DEFAULT_LOAD_TS = dt.datetime(2024, 3, 20, 0, 0, 0)
 
@@ -66,7 +67,17 @@ def _quarantine_rows(staged: DataFrame) -> DataFrame:
 
 
 def _id_map(merged: DataFrame, key: str, id_col: str) -> DataFrame:
-    return broadcast_if_small(merged.select(key, id_col))
+    """Key-to-id lookup of a materialized merge. It is read from Parquet, so
+    the planner sizes it from its files: small maps are broadcast, large ones
+    are joined by shuffle (and AQE re-decides from runtime sizes)."""
+    return merged.select(key, id_col)
+
+
+def _parallel(tasks):
+    """Run independent Spark jobs from a few driver threads; the scheduler
+    interleaves their tasks on the executors."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
 def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = None,
@@ -77,8 +88,6 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     ``on_table_written(table)`` is called after each table write; it lets a
     caller stop a load at a chosen point to exercise recovery.
     """
-    spark = warehouse.spark
-    warehouse.create()
     history = warehouse.batches()
     if batch_id is None:
         batch_id = (history[-1].batch_id if history else 0) + 1
@@ -97,8 +106,6 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
         if n_bad:
             raise BatchRejected(bad, n_bad)
 
-    warehouse.write("quarantine", _quarantine_rows(staged), batch_id)
-    notify("quarantine")
     valid = staged.where("is_valid")
 
     def existing(table: str) -> DataFrame | None:
@@ -106,13 +113,19 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
             return None
         return warehouse.current(table, below=batch_id, keep_internal=True)
 
-    merged = {}
-    for make in dimensions.INDEPENDENT:
+    def quarantine():
+        warehouse.write("quarantine", _quarantine_rows(staged), batch_id)
+        notify("quarantine")
+
+    def dimension(make):
         spec = make()
         m = materialize(merge(valid, spec, existing(spec.table), load_ts), work(spec.table))
         warehouse.write(spec.table, m.where("_changed"), batch_id)
         notify(spec.table)
-        merged[spec.table] = (m, spec)
+        return spec.table, (m, spec)
+
+    done = _parallel([quarantine] + [lambda make=make: dimension(make) for make in dimensions.INDEPENDENT])
+    merged = dict(done[1:])
 
     sup, _ = merged["dim_supplier"]
     keyed = valid.join(_id_map(sup, "supplier_key", "supplier_id"), "supplier_key")
@@ -148,9 +161,6 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     warehouse.write("fact_sales", fact, batch_id)
     notify("fact_sales")
 
-    written = {}
-    for table in [*merged, "fact_sales", "quarantine"]:
-        written[table] = spark.read.parquet(f"{warehouse.path(table)}/batch_id={batch_id}").count()
     max_seq = staged.agg(F.max("seq")).first()[0] or 0
-    warehouse.commit(batch_id, load_ts, max(max_seq, warehouse.max_seq()), written)
-    return LoadResult(warehouse, batch_id, load_ts, written)
+    warehouse.commit(batch_id, load_ts, max(max_seq, warehouse.max_seq()), {})
+    return LoadResult(warehouse, batch_id, load_ts, {})

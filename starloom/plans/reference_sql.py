@@ -150,3 +150,19 @@ STAR_CTES = STAGED_CTES + _dim("dim_customer", "customer_email", "customer_id",
   JOIN dim_date d ON d.full_date = f.d_sale_date
 )
 """
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL by job name."""
+    return dict(ORACLE)
+
+
+ORACLE: dict[str, str] = {
+    "csv_star_load": STAR_CTES + "SELECT * FROM fact_sales",
+    "dim_customer_upsert": STAR_CTES + "SELECT * FROM dim_customer",
+    "dim_seller_upsert": STAR_CTES + "SELECT * FROM dim_seller",
+    "dim_store_upsert": STAR_CTES + "SELECT * FROM dim_store",
+    "dim_supplier_upsert": STAR_CTES + "SELECT * FROM dim_supplier",
+    "dim_product_upsert": STAR_CTES + "SELECT * FROM dim_product",
+    "dim_date_upsert": STAR_CTES + "SELECT * FROM dim_date",
+}

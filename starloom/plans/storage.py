@@ -54,6 +54,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._batches: list[BatchInfo] | None = None
+        self._present: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -63,11 +65,14 @@ class Warehouse:
 
     # -- creation -----------------------------------------------------------
     def _exists(self, path: str) -> bool:
+        if path in self._present:
+            return True
         try:
             self.spark.read.format("parquet").load(path).schema
-            return True
         except AnalysisException:
             return False
+        self._present.add(path)
+        return True
 
     def create(self) -> list[str]:
         """Create each star table (and the quarantine) that is absent, as an
@@ -85,7 +90,17 @@ class Warehouse:
 
     # -- batches -------------------------------------------------------------
     def batches(self) -> list[BatchInfo]:
-        """Committed batches, oldest first (a small driver-side list)."""
+        """Committed batches, oldest first (a small driver-side list). Read
+        once and kept; this object's own commits refresh it."""
+        if self._batches is None:
+            self._batches = self._read_batches()
+        return list(self._batches)
+
+    def refresh(self) -> None:
+        """Forget the cached commit list (after another writer committed)."""
+        self._batches = None
+
+    def _read_batches(self) -> list[BatchInfo]:
         p = self.path("_commits")
         if not self._exists(p):
             return []
@@ -108,6 +123,7 @@ class Warehouse:
         schema = T.StructType.fromDDL(COMMIT_DDL)
         df = self.spark.createDataFrame([(load_ts, int(max_seq), {k: int(v) for k, v in written.items()})], schema)
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.path('_commits')}/batch_id={batch_id}")
+        self._batches = None
 
     def batch_load_ts(self, batch_id: int, default: dt.datetime) -> dt.datetime:
         """Load time of a batch: the one recorded by an earlier attempt of the
@@ -123,11 +139,14 @@ class Warehouse:
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in T.StructType.fromDDL(_stored_ddl(table)).fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+        self._present.add(self.path(table))
 
     def stored(self, table: str, upto: int | None = None, below: int | None = None) -> DataFrame:
         """All stored rows of ``table`` from committed batches (partition
         pruned to ``batch_id <= upto`` or ``< below``), with ``batch_id``."""
         schema = T.StructType.fromDDL(_stored_ddl(table) + ", batch_id int")
+        if not self._exists(self.path(table)):
+            return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
         committed = [0] + [b.batch_id for b in self.batches()]
         df = df.where(F.col("batch_id").isin(committed))
@@ -138,7 +157,10 @@ class Warehouse:
         return df
 
     def _versions(self, table: str, limit: int) -> int:
-        return sum(1 for b in self.batches() if b.batch_id <= limit and b.written.get(table, 0) > 0)
+        """How many committed batches may hold rows of ``table``: those that
+        recorded writing to it, or every batch when none recorded counts."""
+        seen = [b for b in self.batches() if 0 < b.batch_id <= limit]
+        return sum(1 for b in seen if b.written.get(table, 1) > 0)
 
     def current(self, table: str, upto: int | None = None, below: int | None = None,
                 keep_internal: bool = False) -> DataFrame:
@@ -158,3 +180,17 @@ class Warehouse:
 
     def star(self, upto: int | None = None) -> dict[str, DataFrame]:
         return {t: self.current(t, upto=upto) for t in TABLES}
+
+    # -- other batch-partitioned tables (ledgers, running aggregates) --------
+    def write_rows(self, name: str, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+
+    def read_rows(self, name: str, ddl: str, below: int | None = None) -> DataFrame | None:
+        """Rows of committed batches (below ``below``) of a table written
+        with ``write_rows``, with ``batch_id``; None when none exist yet."""
+        committed = [b.batch_id for b in self.batches() if below is None or b.batch_id < below]
+        if not committed or not self._exists(self.path(name)):
+            return None
+        schema = T.StructType.fromDDL(ddl + ", batch_id int")
+        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        return df.where(F.col("batch_id").isin(committed))
