@@ -16,9 +16,6 @@ from starloom.spec import (
     SUPPLIER_KEY_FIELDS,
 )
 
-_TOKENS_ARRAY = F.array(*[F.lit(t) for t in NA_TOKENS])
-
-
 def _cells(columns) -> F.Column:
     return F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])
 

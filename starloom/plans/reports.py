@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-REVENUE = F.sum("sale_total_price").cast("decimal(22,2)")
+def _revenue() -> F.Column:
+    """Exact sum of sale totals (NULL when every total is NULL)."""
+    return F.sum("sale_total_price").cast("decimal(22,2)")
 
 
 def _facts_with_dates(star: dict[str, DataFrame]) -> DataFrame:
@@ -24,13 +26,13 @@ def daily_sales_totals(star: dict[str, DataFrame]) -> DataFrame:
     return _facts_with_dates(star).groupBy(F.col("full_date").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("facts"),
         F.sum("sale_quantity").cast("bigint").alias("quantity"),
-        REVENUE.alias("revenue"),
+        _revenue().alias("revenue"),
     )
 
 
 def monthly_store_revenue(star: dict[str, DataFrame]) -> DataFrame:
     by = _facts_with_dates(star).groupBy("store_id", F.trunc("full_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("facts"), REVENUE.alias("revenue"))
+        F.count(F.lit(1)).alias("facts"), _revenue().alias("revenue"))
     stores = star["dim_store"].select("store_id", "store_name")
     return by.join(stores, "store_id", "left").select("store_id", "store_name", "month", "facts", "revenue")
 
@@ -41,7 +43,7 @@ def category_revenue_by_quarter(star: dict[str, DataFrame]) -> DataFrame:
         "category", "year_num", "quarter_num").agg(
         F.count(F.lit(1)).alias("facts"),
         F.sum("sale_quantity").cast("bigint").alias("quantity"),
-        REVENUE.alias("revenue"),
+        _revenue().alias("revenue"),
     )
 
 
@@ -55,7 +57,7 @@ def _ranked(df: DataFrame, k: int, order: list) -> DataFrame:
 def top_sellers_by_revenue(star: dict[str, DataFrame], k: int = 10) -> DataFrame:
     per = star["fact_sales"].groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("facts"),
-        F.coalesce(REVENUE, F.lit(0).cast("decimal(22,2)")).alias("revenue"))
+        F.coalesce(_revenue(), F.lit(0).cast("decimal(22,2)")).alias("revenue"))
     per = per.join(star["dim_seller"].select("seller_id", "seller_email"), "seller_id", "left")
     ranked = _ranked(per, k, [F.col("revenue").desc(), F.col("seller_email").asc()])
     return ranked.select("rank", "seller_id", "seller_email", "facts", "revenue")
@@ -77,7 +79,7 @@ def customer_lifetime_totals(star: dict[str, DataFrame]) -> DataFrame:
         F.max("full_date").alias("last_sale_date"),
         F.count(F.lit(1)).alias("facts"),
         F.sum("sale_quantity").cast("bigint").alias("quantity"),
-        REVENUE.alias("revenue"),
+        _revenue().alias("revenue"),
         F.count_distinct("product_id").alias("distinct_products"),
     )
 
@@ -117,7 +119,7 @@ def store_rolling_7day_revenue(star: dict[str, DataFrame]) -> DataFrame:
     window runs over the daily aggregate (one row per store and day), so a
     busy store adds days, not sales, to its window partition."""
     daily = _facts_with_dates(star).groupBy("store_id", F.col("full_date").alias("sale_date")).agg(
-        REVENUE.alias("revenue_day"))
+        _revenue().alias("revenue_day"))
     day_no = F.datediff("sale_date", F.lit("1970-01-01"))
     w = Window.partitionBy("store_id").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select("store_id", "sale_date", "revenue_day",
@@ -126,7 +128,7 @@ def store_rolling_7day_revenue(star: dict[str, DataFrame]) -> DataFrame:
 
 def seller_revenue_share(star: dict[str, DataFrame]) -> DataFrame:
     per = star["fact_sales"].groupBy("seller_id").agg(
-        F.coalesce(REVENUE, F.lit(0).cast("decimal(22,2)")).alias("revenue"))
+        F.coalesce(_revenue(), F.lit(0).cast("decimal(22,2)")).alias("revenue"))
     total = per.agg(F.sum("revenue")).first()[0]
     share = F.col("revenue").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
     per = per.join(star["dim_seller"].select("seller_id", "seller_email"), "seller_id", "left")
@@ -137,13 +139,13 @@ def country_cross_sales(star: dict[str, DataFrame]) -> DataFrame:
     cust = star["dim_customer"].select("customer_id", F.col("country").alias("customer_country"))
     store = star["dim_store"].select("store_id", F.col("country").alias("store_country"))
     return star["fact_sales"].join(cust, "customer_id", "left").join(store, "store_id", "left").groupBy(
-        "customer_country", "store_country").agg(F.count(F.lit(1)).alias("facts"), REVENUE.alias("revenue"))
+        "customer_country", "store_country").agg(F.count(F.lit(1)).alias("facts"), _revenue().alias("revenue"))
 
 
 def supplier_product_counts(star: dict[str, DataFrame]) -> DataFrame:
     products = star["dim_product"].groupBy("supplier_id").agg(F.count(F.lit(1)).alias("products"))
     sales = star["fact_sales"].groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("facts"), REVENUE.alias("revenue"))
+        F.count(F.lit(1)).alias("facts"), _revenue().alias("revenue"))
     return star["dim_supplier"].select("supplier_id", "supplier_name").join(
         products, "supplier_id", "left").join(sales, "supplier_id", "left").select(
         "supplier_id", "supplier_name",
@@ -167,4 +169,4 @@ def pet_type_category_sales(star: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("facts"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("sale_quantity").cast("bigint").alias("quantity"),
-        REVENUE.alias("revenue"))
+        _revenue().alias("revenue"))
