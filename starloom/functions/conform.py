@@ -18,7 +18,8 @@ def _rounded(c: Column, scale: int) -> Column:
     rounding, so the text is cut to ``scale + 1`` places first; this is exact
     for any number of decimals and never rounds twice.
     """
-    cut = F.regexp_extract(c, r"^[+-]?[0-9]+(\.[0-9]{1,%d})?" % (scale + 1), 0)
+    dot = F.instr(c, ".")
+    cut = F.when(dot > 0, F.substring(c, F.lit(1), dot + scale + 1)).otherwise(c)
     wide = cut.try_cast(f"decimal(38,{scale + 1})")
     return F.when(c.rlike(PLAIN_DECIMAL), F.round(wide, scale))
 
@@ -41,8 +42,13 @@ def parse_mdy_date(c: Column | str) -> Column:
     """month/day/year text as a date; NULL unless it is a real calendar date
     with one- or two-digit month and day and a four-digit year from 0001."""
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_to_date(c, "M/d/yyyy")
-    return F.when(c.rlike(MDY_SHAPE) & (F.substring_index(c, "/", -1) != "0000"), parsed)
+    month = F.substring_index(c, "/", 1)
+    day = F.substring_index(F.substring_index(c, "/", 2), "/", -1)
+    year = F.substring_index(c, "/", -1)
+    # The shape is checked first, so the ISO text is always yyyy-MM-dd and
+    # the cast only has to reject impossible days such as 2/30.
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(c.rlike(MDY_SHAPE) & (year != "0000"), iso.try_cast("date"))
 
 
 def is_bad_date(c: Column | str) -> Column:

@@ -1,17 +1,20 @@
 """Dense, gap-free numbering of rows in a global order, without a global window.
 
 A window with ``orderBy`` and no ``partitionBy`` pulls every row into one
-task. Here the rows are range-partitioned and sorted (a distributed sort that
-samples its split points, so a hot key is spread over many tasks), each row
-gets its position inside its partition, and a tiny table of per-partition
-counts, one row per partition, turns positions into global numbers.
+task. Instead, only the ordering keys are numbered: the distinct keys with
+their number of copies are range-partitioned and sorted (a distributed sort
+that samples its split points, so a hot key range is spread over many
+tasks), each key gets its position inside its partition, and a tiny table of
+per-partition totals, one row per partition, turns positions into global
+starting numbers. The wide rows meet their starting number in one equi-join
+on the keys; copies of a key take consecutive numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -20,24 +23,34 @@ from starloom.session import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], work_path: str,
-                start: int = 0, name: str = "seq") -> DataFrame:
-    """Add ``name`` = start + 1, start + 2, ... following ``order``.
-
-    Rows that tie on ``order`` get distinct numbers in an arbitrary order, so
-    callers order by a key that is unique up to identical rows. The result is
-    materialized under ``work_path``; rerunning overwrites it.
-    """
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    placed = materialize(ordered, f"{work_path}/placed")
+def key_starts(df: DataFrame, keys: Sequence[str], work_path: str, start: int = 0) -> DataFrame:
+    """(keys..., _start, _copies): the first number of each distinct key when
+    rows are numbered from ``start + 1`` in key order. Materialized under
+    ``work_path`` so positions stay fixed however often it is read."""
+    keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = materialize(counts.orderBy(*keys).withColumn("_rid", F.monotonically_increasing_id()),
+                         f"{work_path}/keys")
     placed = placed.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
-        "_pos", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))
-    )
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        "_pos", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
+    sizes = placed.groupBy("_part").agg(F.sum("_copies").alias("_n"))
     # One row per partition: a bounded table, so one task may scan it.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = placed.join(F.broadcast(offsets), "_part").withColumn(
-        name, F.lit(start) + F.col("_off") + F.col("_pos") + 1
-    )
-    return out.drop("_rid", "_part", "_pos", "_off")
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *keys, "_copies",
+        (F.lit(start) + F.col("_off") + F.coalesce(F.sum("_copies").over(inside), F.lit(0)) + 1).alias("_start"))
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], work_path: str,
+                start: int = 0, name: str = "seq") -> DataFrame:
+    """Add ``name`` = start + 1, start + 2, ... following ``keys`` (non-NULL
+    columns). Rows equal on the keys get consecutive numbers in an arbitrary
+    order, so callers number by a key that is unique up to identical rows."""
+    keys = list(keys)
+    starts = key_starts(df, keys, work_path, start)
+    copy = Window.partitionBy(*keys).orderBy(*keys)
+    wide = df.withColumn("_copy", F.row_number().over(copy) - 1)
+    out = wide.join(starts.select(*keys, "_start"), keys)
+    return out.withColumn(name, F.col("_start") + F.col("_copy")).drop("_start", "_copy")

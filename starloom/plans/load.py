@@ -82,9 +82,12 @@ def _parallel(tasks):
 
 def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = None,
                load_ts: dt.datetime | None = None, all_or_nothing: bool = False,
-               on_table_written=None) -> LoadResult:
+               on_table_written=None, materialized: bool = False) -> LoadResult:
     """Load staged records (see ``operators.records.stage``) as one batch.
 
+    ``materialized`` says ``staged`` is already read from stored files, so
+    it is not written again.
+
     ``on_table_written(table)`` is called after each table write; it lets a
     caller stop a load at a chosen point to exercise recovery.
     """
@@ -99,7 +102,8 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
 
     notify = on_table_written or (lambda table: None)
 
-    staged = materialize(staged, work("staged"))
+    if not materialized:
+        staged = materialize(staged, work("staged"))
     if all_or_nothing:
         bad = _quarantine_rows(staged)
         n_bad = bad.count()

@@ -23,7 +23,7 @@ from starloom.operators.heavy_hitters import frequent_items
 from starloom.operators.records import DATES, TYPED, clean_cells, with_event_id
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
 from starloom.plans.csv_load import load_landed, stage_landed
-from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected
+from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, load_batch
 from starloom.plans.storage import Warehouse
 from starloom.session import materialize, new_run_dir
 from starloom.sources.landed import loadable_rows, scan_landed
@@ -80,7 +80,7 @@ def loaded_star(spark: SparkSession, folder: str) -> Warehouse:
     with _LOCK:
         if p.warehouse is None:
             wh = Warehouse(spark, new_run_dir(spark, "star"))
-            load_landed(wh, table(spark, folder, "sale_rows"), load_ts=DEFAULT_LOAD_TS)
+            load_batch(wh, p.staged, batch_id=1, load_ts=DEFAULT_LOAD_TS, materialized=True)
             p.warehouse = wh
         return p.warehouse
 
@@ -317,6 +317,7 @@ def created_at_audit(spark, folder):
 def incremental_landing_load(spark, folder):
     """Daily batches by landing day; returns dim_customer after the last."""
     rows = loadable_rows(table(spark, folder, "sale_rows"))
+    # Files missing from the manifest go last, in a batch of their own.
     manifest = table(spark, folder, "source_files").select(
         F.col("file_name").alias("source_file"), F.to_date("landed_at").alias("landing_day"))
     rows = rows.join(manifest, "source_file", "left")
