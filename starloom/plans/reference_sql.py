@@ -80,12 +80,16 @@ _RULES = [
 _REASON = "NULLIF(concat_ws('; ', " + ", ".join(
     f"CASE WHEN {cond} THEN {_quote(msg)} END" for msg, cond in _RULES) + "), '')"
 
-# The loadable rows, numbered, cleaned, typed, keyed and judged.
-STAGED_CTES = f"""
+_LOADABLE = f"""
 WITH loadable AS (
   SELECT row_number() OVER (ORDER BY source_file, line_no) AS seq, *
   FROM sale_rows WHERE {_GLOB}
-), cleaned AS (
+)"""
+
+
+def _staged(loadable: str) -> str:
+    """The loadable rows, numbered, cleaned, typed, keyed and judged."""
+    return loadable + f""", cleaned AS (
   SELECT seq, source_file, line_no,
   {_CLEAN}
   FROM loadable
@@ -107,6 +111,9 @@ WITH loadable AS (
 )"""
 
 
+STAGED_CTES = _staged(_LOADABLE)
+
+
 def _dim(name: str, key: str, id_col: str, attrs: dict[str, str]) -> str:
     sel = ", ".join(f"{expr} AS {col}" for col, expr in attrs.items())
     return f""", {name} AS (
@@ -118,7 +125,8 @@ def _dim(name: str, key: str, id_col: str, attrs: dict[str, str]) -> str:
 )"""
 
 
-STAR_CTES = STAGED_CTES + _dim("dim_customer", "customer_email", "customer_id", {
+def _star(staged: str) -> str:
+    return staged + _dim("dim_customer", "customer_email", "customer_id", {
     "first_name": "customer_first_name", "last_name": "customer_last_name",
     "age": "t_customer_age", "country": "customer_country",
     "postal_code": "customer_postal_code", "pet_type": "customer_pet_type",
@@ -163,6 +171,9 @@ STAR_CTES = STAGED_CTES + _dim("dim_customer", "customer_email", "customer_id",
 """
 
 
+STAR_CTES = _star(STAGED_CTES)
+
+
 
 
 def _kv(table: str, key: str, id_col: str) -> str:
@@ -349,3 +360,121 @@ ORACLE: dict[str, str] = {
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return dict(ORACLE)
+
+
+# -- the sale-event topic ---------------------------------------------------------
+_MSG_FIELDS = ",\n  ".join(
+    f"CASE WHEN ok THEN json_extract_string(value, '$.\"{c}\"') END AS {c}"
+    for c in [*SALE_COLUMNS, "_source_file", "_event_id"])
+_MSG_TYPED = _TYPED
+_MSG_REASON = ("CASE WHEN NOT ok THEN 'undecodable message' ELSE NULLIF(concat_ws('; ', "
+               "CASE WHEN event_id IS NULL THEN '_event_id missing' END, "
+               + ", ".join(f"CASE WHEN {cond} THEN {_quote(msg)} END" for msg, cond in _RULES) + "), '') END")
+
+MESSAGE_CTES = f"""
+WITH decoded AS (
+  SELECT msg_offset + 1 AS seq, msg_offset, topic_partition, received_at, value,
+    coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS ok
+  FROM sale_messages
+), fields AS (
+  SELECT seq, msg_offset, topic_partition, received_at, value, ok,
+  {_MSG_FIELDS}
+  FROM decoded
+), mtyped AS (
+  SELECT *, _source_file AS source_file, _event_id AS event_id,
+  {_MSG_TYPED},
+  {_hash(STORE_KEY_FIELDS)} AS store_key,
+  {_hash(SUPPLIER_KEY_FIELDS)} AS supplier_key
+  FROM fields
+), mjudged AS (
+  SELECT *, {_MSG_REASON} AS reject_reason FROM mtyped
+), mvalid AS (
+  SELECT * FROM mjudged WHERE reject_reason IS NULL
+), mfirst AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY seq) AS rn FROM mvalid) WHERE rn = 1
+)
+"""
+
+_INCREMENTAL_LOADABLE = f"""
+WITH manifest AS (
+  SELECT file_name, CAST(landed_at AS DATE) AS landing_day FROM source_files
+), loadable AS (
+  SELECT row_number() OVER (ORDER BY m.landing_day NULLS LAST, r.source_file, r.line_no) AS seq, r.*
+  FROM sale_rows r LEFT JOIN manifest m ON m.file_name = r.source_file
+  WHERE starts_with(r.source_file, 'MOCK_DATA (') AND ends_with(r.source_file, '.csv')
+)"""
+
+_CUSTOMER_ATTRS = ("customer_first_name AS first_name, customer_last_name AS last_name, t_customer_age AS age, "
+                   "customer_country AS country, customer_postal_code AS postal_code, customer_pet_type AS pet_type, "
+                   "customer_pet_name AS pet_name, customer_pet_breed AS pet_breed, pet_category")
+_CUSTOMER_NAMES = "first_name, last_name, age, country, postal_code, pet_type, pet_name, pet_breed, pet_category"
+
+_HALF = """, files AS (
+  SELECT source_file, row_number() OVER (ORDER BY source_file) AS i, count(*) OVER () AS n
+  FROM (SELECT DISTINCT source_file FROM loadable)
+), tagged AS (
+  SELECT k.*, f.i <= ceil(f.n / 2) AS first_half FROM keyed k JOIN files f USING (source_file)
+)"""
+_T1, _T2 = "TIMESTAMP '2024-03-20 00:00:00'", "TIMESTAMP '2024-03-21 00:00:00'"
+
+
+def _audit(table: str, key: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS natural_key, "
+            f"CASE WHEN bool_or(first_half) THEN {_T1} ELSE {_T2} END AS created_at FROM tagged GROUP BY {key}")
+
+
+ORACLE.update({
+    "event_stream_source": "SELECT msg_offset, topic_partition, received_at, value FROM sale_messages",
+    "json_event_decode": MESSAGE_CTES + "SELECT seq, msg_offset, ok, " + ", ".join(SALE_COLUMNS)
+    + ", _source_file, _event_id FROM fields",
+    "rejected_message_report": MESSAGE_CTES + "SELECT msg_offset, received_at, "
+    "CASE WHEN ok THEN 'invalid' ELSE 'undecodable' END AS kind, value FROM mjudged WHERE reject_reason IS NOT NULL",
+    "message_redelivery_report": MESSAGE_CTES + "SELECT min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, "
+    "count(*) AS copies, any_value(_event_id) AS event_id FROM fields WHERE value IS NOT NULL GROUP BY value "
+    "HAVING count(*) >= 2",
+    "stream_daily_sales_totals": MESSAGE_CTES + "SELECT d_sale_date AS sale_date, count(*) AS facts, "
+    "CAST(sum(t_sale_quantity) AS BIGINT) AS quantity, CAST(sum(t_sale_total_price) AS DECIMAL(22,2)) AS revenue "
+    "FROM mfirst GROUP BY d_sale_date",
+    "stream_rows_loaded_by_file": MESSAGE_CTES + "SELECT source_file, count(*) AS rows_loaded FROM mfirst GROUP BY source_file",
+    "stream_receive_minute_counts": MESSAGE_CTES + "SELECT topic_partition, date_trunc('minute', received_at) AS window_start, "
+    "date_trunc('minute', received_at) + INTERVAL 1 MINUTE AS window_end, count(*) AS messages, "
+    "count(*) FILTER (WHERE NOT ok) AS bad FROM decoded GROUP BY ALL",
+    "stream_late_message_report": "SELECT msg_offset, topic_partition, received_at, high_water, "
+    "(epoch_us(high_water) - epoch_us(received_at)) / 1e6 AS lateness_seconds FROM (SELECT *, max(received_at) OVER "
+    "(PARTITION BY topic_partition ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water "
+    "FROM sale_messages) WHERE (epoch_us(high_water) - epoch_us(received_at)) / 1e6 > 60",
+    "customer_change_history": STAGED_CTES + f""", attrs AS (
+  SELECT customer_email, seq, {_CUSTOMER_ATTRS} FROM valid
+), marked AS (
+  SELECT *, lag(struct_pack({_CUSTOMER_NAMES})) OVER (PARTITION BY customer_email ORDER BY seq) AS prev FROM attrs
+), starts AS (
+  SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack({_CUSTOMER_NAMES})
+)
+SELECT customer_email, CAST(row_number() OVER w AS INTEGER) AS version, seq AS from_seq, lead(seq) OVER w AS to_seq,
+  lead(seq) OVER w IS NULL AS is_current, {_CUSTOMER_NAMES}
+FROM starts WINDOW w AS (PARTITION BY customer_email ORDER BY seq)""",
+    "incremental_landing_load": _staged(_INCREMENTAL_LOADABLE) + f""", days AS (
+  SELECT k.customer_email, min(m.landing_day) AS first_day, bool_or(m.landing_day IS NULL) AS any_unlisted
+  FROM keyed k LEFT JOIN manifest m ON m.file_name = k.source_file GROUP BY k.customer_email
+), cust AS (
+  SELECT customer_email, min(seq) OVER (PARTITION BY customer_email) AS customer_id,
+    row_number() OVER (PARTITION BY customer_email ORDER BY seq DESC) AS rn, {_CUSTOMER_ATTRS} FROM keyed
+)
+SELECT c.customer_id, c.customer_email, {', '.join('c.' + n.strip() for n in _CUSTOMER_NAMES.split(','))},
+  CASE WHEN d.first_day IS NULL THEN {_T1} ELSE CAST(d.first_day + INTERVAL 1 DAY AS TIMESTAMP) END AS created_at
+FROM cust c JOIN days d USING (customer_email) WHERE c.rn = 1""",
+    "created_at_audit": STAR_CTES + _HALF + " UNION ALL ".join([
+        _audit("dim_customer", "customer_email"), _audit("dim_seller", "seller_email"),
+        _audit("dim_store", "store_key"), _audit("dim_supplier", "supplier_key"),
+        _audit("dim_product", "product_key"), _audit("dim_date", "d_sale_date"),
+        _audit("fact_sales", "event_id")]),
+})
+
+# The star loaded from the topic (created_at is the micro-batch time, so
+# comparisons leave it out).
+STREAM_STAR_CTES = _star(MESSAGE_CTES.rstrip() + f""", valid AS (
+  SELECT * FROM mvalid
+), keyed AS (
+  SELECT *, {_hash([*PRODUCT_KEY_FIELDS, 'CAST(supplier_id AS VARCHAR)'])} AS product_key
+  FROM (SELECT *, min(seq) OVER (PARTITION BY supplier_key) AS supplier_id FROM valid)
+)""")
