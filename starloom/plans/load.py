@@ -60,6 +60,10 @@ class LoadResult:
     written: dict
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def _quarantine_rows(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("is_valid")).select(
         "seq", "source_file", "line_no", "event_id", F.col("reject_reason").alias("reason")
@@ -88,6 +92,8 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     ``materialized`` says ``staged`` is already read from stored files, so
     it is not written again.
 
+    ``load_ts`` is the created_at of rows this batch inserts; when omitted it
+    is the time of the batch's first attempt.
     ``on_table_written(table)`` is called after each table write; it lets a
     caller stop a load at a chosen point to exercise recovery.
     """
@@ -95,7 +101,9 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     if batch_id is None:
         batch_id = (history[-1].batch_id if history else 0) + 1
     earlier = [b for b in history if b.batch_id < batch_id]
-    load_ts = warehouse.batch_load_ts(batch_id, load_ts or DEFAULT_LOAD_TS)
+    if load_ts is None:
+        # The first attempt's time is recorded, so a rerun keeps created_at.
+        load_ts = warehouse.batch_load_ts(batch_id, _now())
 
     def work(name: str) -> str:
         return warehouse.work_path(batch_id, name)
