@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from starloom.functions import calendar_columns, normalize_key_field
 from starloom.operators.heavy_hitters import frequent_items
-from starloom.operators.records import DATES, TYPED, clean_cells, with_event_id
+from starloom.operators.records import DATES, TYPED
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
 from starloom.plans.csv_load import load_landed, stage_landed
 from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, load_batch
@@ -105,12 +105,11 @@ def csv_multi_file_scan(spark, folder):
 
 
 def missing_value_normalize(spark, folder):
-    return clean_cells(_prepared(spark, folder).numbered).select("seq", *SALE_COLUMNS)
+    return _prepared(spark, folder).staged.select("seq", *SALE_COLUMNS)
 
 
 def event_lineage_stamp(spark, folder):
-    rows = with_event_id(clean_cells(_prepared(spark, folder).numbered))
-    return rows.select("seq", "source_file", "id", "event_id")
+    return _prepared(spark, folder).staged.select("seq", "source_file", "id", "event_id")
 
 
 def type_conform(spark, folder):
@@ -137,7 +136,7 @@ def date_columns_parse(spark, folder):
 
 
 def key_columns_normalize(spark, folder):
-    rows = clean_cells(_prepared(spark, folder).numbered)
+    rows = _prepared(spark, folder).staged
     fields = [*STORE_KEY_FIELDS, *SUPPLIER_KEY_FIELDS, *PRODUCT_KEY_FIELDS]
     return rows.select("seq", *[normalize_key_field(c).alias(c) for c in fields])
 
@@ -332,7 +331,7 @@ def incremental_landing_load(spark, folder):
 
 # -- input profiles ---------------------------------------------------------------
 def missing_value_profile(spark, folder):
-    return profiles.missing_value_profile(_prepared(spark, folder).numbered)
+    return profiles.missing_value_profile(loadable_rows(table(spark, folder, "sale_rows")))
 
 
 def unparseable_value_profile(spark, folder):
@@ -537,7 +536,7 @@ def csv_sales_publish(spark, folder):
     """Publish the landed rows as JSON event lines (in seq order) and return
     the messages as written."""
     run = new_run_dir(spark, "publish")
-    msgs = event_messages(_prepared(spark, folder).numbered)
+    msgs = event_messages(_prepared(spark, folder).staged)
     write_event_lines(msgs, f"{run}/events")
     return msgs
 
@@ -548,7 +547,7 @@ def csv_via_stream_load(spark, folder):
     from starloom.sources.messages import published_event_stream
 
     run = new_run_dir(spark, "via-stream")
-    write_event_lines(event_messages(_prepared(spark, folder).numbered), f"{run}/events")
+    write_event_lines(event_messages(_prepared(spark, folder).staged), f"{run}/events")
     wh = Warehouse(spark, f"{run}/star")
     run_stream_load(published_event_stream(spark, f"{run}/events"), wh)
     return wh.current("fact_sales")
