@@ -7,7 +7,9 @@ that samples its split points, so a hot key range is spread over many
 tasks), each key gets its position inside its partition, and a tiny table of
 per-partition totals, one row per partition, turns positions into global
 starting numbers. The wide rows meet their starting number in one equi-join
-on the keys; copies of a key take consecutive numbers.
+on the keys; copies of a key take consecutive numbers. A copy's rank among
+its key's copies is a running count chunked by input partition, so even a
+key repeated across a third of the rows is ranked in parallel.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from starloom.operators.ordered import running_count_within_key
 from starloom.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
@@ -50,7 +53,18 @@ def number_rows(df: DataFrame, keys: Sequence[str], work_path: str,
     order, so callers number by a key that is unique up to identical rows."""
     keys = list(keys)
     starts = key_starts(df, keys, work_path, start)
-    copy = Window.partitionBy(*keys).orderBy(*keys)
-    wide = df.withColumn("_copy", F.row_number().over(copy) - 1)
-    out = wide.join(starts.select(*keys, "_start"), keys)
-    return out.withColumn(name, F.col("_start") + F.col("_copy")).drop("_start", "_copy")
+    # The tag's high bits are the input partition: one chunk per partition.
+    # ``df`` must read the same rows in the same order when evaluated again
+    # (as a file scan does), since the tag orders copies.
+    tagged = df.withColumn("_tag", F.monotonically_increasing_id())
+    # Ranks of copies, computed on a narrow (keys, tag) projection of the
+    # repeated keys only and stored: usually tiny, so it is broadcast.
+    repeated_keys = starts.where(F.col("_copies") > 1).select(*keys)
+    narrow = tagged.select(*keys, "_tag").join(repeated_keys, keys)
+    ranks = running_count_within_key(narrow, keys, "_tag", F.lit(True), "_copy", chunk=1 << 33)
+    ranks = materialize(ranks.select("_tag", "_copy"), f"{work_path}/copies")
+    # One row per key: as large as the input, so always a shuffle join, which
+    # also spreads the wide rows over the shuffle partitions for what follows.
+    out = tagged.join(starts.select(*keys, "_start").hint("merge"), keys).join(ranks, "_tag", "left")
+    return out.withColumn(name, F.col("_start") + F.coalesce(F.col("_copy"), F.lit(1)) - 1).drop(
+        "_start", "_copy", "_tag")

@@ -314,16 +314,23 @@ def created_at_audit(spark, folder):
 
 
 def incremental_landing_load(spark, folder):
-    """Daily batches by landing day; returns dim_customer after the last."""
+    """Daily batches by landing day; returns dim_customer after the last.
+
+    The batch schedule (which files landed on which day) comes from the
+    landing manifest, one row per file; each batch is a plain filtered scan
+    of the landed rows, so its numbering input is deterministic."""
     rows = loadable_rows(table(spark, folder, "sale_rows"))
-    # Files missing from the manifest go last, in a batch of their own.
     manifest = table(spark, folder, "source_files").select(
         F.col("file_name").alias("source_file"), F.to_date("landed_at").alias("landing_day"))
-    rows = rows.join(manifest, "source_file", "left")
-    days = [r[0] for r in rows.select("landing_day").distinct().orderBy(F.col("landing_day").asc_nulls_last()).collect()]
+    names = rows.select("source_file").distinct().join(manifest, "source_file", "left")
+    schedule: dict = {}
+    for name, day in names.collect():
+        schedule.setdefault(day, []).append(name)
+    # Files missing from the manifest go last, in a batch of their own.
+    days = sorted(schedule, key=lambda d: (d is None, d))
     wh = Warehouse(spark, new_run_dir(spark, "daily"))
     for i, day in enumerate(days, start=1):
-        part = rows.where(F.col("landing_day").eqNullSafe(F.lit(day))).drop("landing_day")
+        part = rows.where(F.col("source_file").isin(schedule[day]))
         load_ts = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1) if day else DEFAULT_LOAD_TS
         load_landed(wh, part, batch_id=i, load_ts=load_ts)
     return wh.current("dim_customer")
