@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders, materialization, literals."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast. Key/id pairs
-# are well under 100 bytes a row, so this keeps a broadcast below ~50 MB.
-BROADCAST_ROW_LIMIT = 500_000
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
@@ -41,16 +36,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to have at most ``limit``
-    rows; otherwise leave the join strategy to the optimizer and AQE.
-
-    Meant for materialized lookup tables, where counting is a cheap scan.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def timestamp_lit(ts) -> F.Column:
     """A TIMESTAMP_NTZ literal from a naive datetime, free of time-zone shifts."""
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -70,3 +70,13 @@ def test_frequent_items_bounds(spark):
     n = len(items)
     for item, true in [("top", 3000), ("second", 900)]:
         assert true - n / (k + 1) <= est[item] <= true
+
+
+def test_number_rows_with_a_third_of_rows_copies_of_one_line(spark, scratch):
+    rows = [("f1", i) for i in range(400)] + [("f0", 7)] * 300 + [("f2", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "f string, n long").repartition(5)
+    out = number_rows(df, ["f", "n"], scratch).select("seq", "f", "n").collect()
+    assert sorted(r.seq for r in out) == list(range(1, len(rows) + 1))
+    hot = sorted(r.seq for r in out if r.f == "f0")
+    assert hot == list(range(1, 301))
+    assert sorted((r.f, r.n) for r in out) == sorted(rows)
