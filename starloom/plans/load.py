@@ -77,6 +77,13 @@ def _id_map(merged: DataFrame, key: str, id_col: str) -> DataFrame:
     return merged.select(key, id_col)
 
 
+def keyed_rows(valid: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Valid staged rows with their supplier's id and the product key that
+    includes it (supplier ids are resolved before product keys are hashed)."""
+    keyed = valid.join(_id_map(suppliers, "supplier_key", "supplier_id"), "supplier_key")
+    return keyed.withColumn("product_key", dimensions.product().key)
+
+
 def _parallel(tasks):
     """Run independent Spark jobs from a few driver threads; the scheduler
     interleaves their tasks on the executors."""
@@ -140,9 +147,10 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     merged = dict(done[1:])
 
     sup, _ = merged["dim_supplier"]
-    keyed = valid.join(_id_map(sup, "supplier_key", "supplier_id"), "supplier_key")
     spec = dimensions.product()
-    keyed = materialize(keyed.withColumn("product_key", spec.key), work("keyed"))
+    # Recomputed by each reader rather than stored: a join of the stored
+    # staged rows with the stored supplier map, pruned to what each needs.
+    keyed = keyed_rows(valid, sup)
     prod = materialize(merge(keyed, spec, existing(spec.table), load_ts), work(spec.table))
     warehouse.write(spec.table, prod.where("_changed"), batch_id)
     notify(spec.table)

@@ -23,7 +23,7 @@ from starloom.operators.heavy_hitters import frequent_items
 from starloom.operators.records import DATES, TYPED
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
 from starloom.plans.csv_load import load_landed, stage_landed
-from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, load_batch
+from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, keyed_rows, load_batch
 from starloom.plans.storage import Warehouse
 from starloom.session import materialize, new_run_dir
 from starloom.sources.landed import loadable_rows, scan_landed
@@ -96,7 +96,7 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 def _keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Valid staged rows with supplier_id and product_key, as the load made them."""
     wh = loaded_star(spark, folder)
-    return spark.read.parquet(wh.work_path(wh.last_batch(), "keyed"))
+    return keyed_rows(_valid(spark, folder), wh.current("dim_supplier"))
 
 
 # -- scans, cleaning, typing, keys -------------------------------------------
