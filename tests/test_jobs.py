@@ -85,3 +85,19 @@ def test_event_stream_source_delivers_every_message(spark, data_dir):
     got = sorted(map(tuple, q.event_stream_source(spark, folder).collect()))
     want = sorted(map(tuple, spark.read.parquet(f"{folder}/sale_messages.parquet").collect()))
     assert got == want
+
+
+def test_schema_create_leaves_loaded_tables_untouched(spark, data_dir):
+    out = {r.table_name: r for r in q.star_schema_create(spark, f"{data_dir}/sf0.001").collect()}
+    assert sorted(out) == sorted(["dim_customer", "dim_seller", "dim_store", "dim_supplier",
+                                  "dim_product", "dim_date", "fact_sales"])
+    assert all(r.created_first and not r.created_again for r in out.values())
+    assert out["fact_sales"].rows > 0
+
+
+def test_all_or_nothing_job_lists_exactly_the_quarantined_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    report = sorted(map(tuple, q.all_or_nothing_load(spark, folder).collect()))
+    quarantined = sorted(map(tuple, q.bad_record_quarantine(spark, folder).select(
+        "seq", "source_file", "line_no").collect()))
+    assert report == quarantined and report
