@@ -29,4 +29,5 @@ def load_landed(warehouse: Warehouse, sale_rows: DataFrame, glob: str = DEFAULT_
     start = max([b.max_seq for b in history if b.batch_id < bid], default=0)
     numbered = scan_landed(sale_rows, warehouse.work_path(bid, "numbered"), glob, start=start)
     return load_batch(warehouse, stage_landed(numbered, tokens), batch_id=bid, load_ts=load_ts,
-                      all_or_nothing=all_or_nothing, on_table_written=on_table_written)
+                      all_or_nothing=all_or_nothing, on_table_written=on_table_written,
+                      event_ids_from_files=True)

@@ -77,6 +77,22 @@ def _id_map(merged: DataFrame, key: str, id_col: str) -> DataFrame:
     return merged.select(key, id_col)
 
 
+def _stored_events(warehouse: Warehouse, batch_id: int, staged: DataFrame | None) -> DataFrame:
+    """Stored facts that may share an event id with the batch.
+
+    With ids of the form ``file + ':' + id``, a valid record's id part is a
+    plain decimal or 'None' and holds no ':', so an event id names exactly
+    one file: only stored facts of the batch's own files can match. Fact
+    partitions are sorted by file, so Parquet statistics skip the others.
+    """
+    facts = warehouse.current("fact_sales", below=batch_id)
+    if staged is None:
+        return facts
+    # One row per file of the batch: a small list.
+    files = [r[0] for r in staged.where("is_valid").select("source_file").distinct().collect()]
+    return facts.where(F.col("source_file").isin(files))
+
+
 def keyed_rows(valid: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Valid staged rows with their supplier's id and the product key that
     includes it (supplier ids are resolved before product keys are hashed)."""
@@ -93,11 +109,14 @@ def _parallel(tasks):
 
 def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = None,
                load_ts: dt.datetime | None = None, all_or_nothing: bool = False,
-               on_table_written=None, materialized: bool = False) -> LoadResult:
+               on_table_written=None, materialized: bool = False,
+               event_ids_from_files: bool = False) -> LoadResult:
     """Load staged records (see ``operators.records.stage``) as one batch.
 
     ``materialized`` says ``staged`` is already read from stored files, so
-    it is not written again.
+    it is not written again. ``event_ids_from_files`` says every event id is
+    ``source_file + ':' + id``, which lets the event dedupe read only stored
+    facts of the batch's files (see ``_stored_events``).
 
     ``load_ts`` is the created_at of rows this batch inserts; when omitted it
     is the time of the batch's first attempt.
@@ -157,7 +176,9 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     merged[spec.table] = (prod, spec)
 
     first = first_per_event(keyed, FACT_SOURCE_COLUMNS)
-    stored_events = warehouse.current("fact_sales", below=batch_id) if earlier else None
+    stored_events = None
+    if earlier:
+        stored_events = _stored_events(warehouse, batch_id, staged if event_ids_from_files else None)
     fresh = new_events(first, stored_events)
     for table, key_col, id_col, fact_col in [
         ("dim_customer", "customer_email", "customer_id", "customer_id"),
@@ -178,7 +199,7 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
         F.col(TYPED["sale_total_price"]).alias("sale_total_price"),
         timestamp_lit(load_ts).alias("created_at"),
     )
-    warehouse.write("fact_sales", fact, batch_id)
+    warehouse.write("fact_sales", fact.sortWithinPartitions("source_file", "event_id"), batch_id)
     notify("fact_sales")
 
     max_seq = staged.agg(F.max("seq")).first()[0] or 0

@@ -131,3 +131,18 @@ def test_restart_after_any_table_write_equals_uninterrupted(spark, data_dir, scr
     for email, created in wh.current("dim_customer").select("customer_email", "created_at").collect():
         if email in first_created:
             assert created == first_created[email]
+
+
+def test_dedupe_reads_only_the_batch_files_and_still_finds_repeats(spark, scratch):
+    from helpers import sale_row, sale_rows
+
+    # Made-up rows: file f2 is loaded twice; a file with ':' in its name
+    # cannot meet it, since valid ids hold no ':'.
+    cells = dict(customer_email="p@x", seller_email="s@x", sale_date="1/2/2020")
+    wh = Warehouse(spark, scratch)
+    load_landed(wh, sale_rows(spark, [sale_row("f2:1", 1, id="5", **cells)]), glob="*", load_ts=T0)
+    load_landed(wh, sale_rows(spark, [sale_row("f2", 1, id="1", **cells)]), glob="*", load_ts=T0)
+    load_landed(wh, sale_rows(spark, [sale_row("f2", 1, id="1", **cells), sale_row("f2", 2, id="2", **cells)]),
+                glob="*", load_ts=T0)
+    facts = sorted((r.event_id, r.fact_id) for r in wh.current("fact_sales").collect())
+    assert facts == [("f2:1", 2), ("f2:1:5", 1), ("f2:2", 4)]
