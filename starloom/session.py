@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_made: set[str] = set()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Raises when the session has none: work folders must be on shared storage
-    that every executor and a restarted driver can reach.
+    A session in local mode that names none gets a temporary folder, since
+    driver and tasks are one process there. On a cluster this raises: work
+    folders must be on storage that every executor and a restarted driver
+    can reach.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    d = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        d = context.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
@@ -26,7 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, prefix: str = "run") -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/starloom-{prefix}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/starloom-{prefix}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_run_dir`` named in this process; any other
+    path is refused."""
+    if path not in _made:
+        raise ValueError(f"not a work folder of this process: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
