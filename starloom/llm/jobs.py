@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from starloom.llm import (
     benchmark_scan,
     chat_trees,
+    context_mixing,
     near_documents,
     near_vectors,
     poisson_mix,
     repeated_passages,
+    secret_forest,
     shard_tree,
     toxicity,
 )
@@ -94,3 +96,15 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links to near copies of its label; one of each component is kept."""
     found = near_vectors.near_vectors(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under the context-mixing model and under word frequencies."""
+    return context_mixing.score_texts(_table(spark, folder, "documents"))
+
+
+def secret_findings(found: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The secrets among candidates, told by a forest trained from labelled findings.
+    The value itself is replaced by its SHA-256, so the report can be passed on."""
+    forest = secret_forest.fit_forest(labelled)
+    return secret_forest.secrets(found, forest).withColumn("value", F.sha2("value", 256))
