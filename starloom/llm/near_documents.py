@@ -73,11 +73,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, sl
 
     signed = add_columns(docs.select("doc_id", "text"), "same long, keys array<long>, shingles array<int>", make)
     signed = materialize(signed.drop("text"), new_run_dir(docs.sparkSession, "signatures"))
-    # One item for each different text, named by its smallest doc_id
-    first = signed.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("id"))
-    known = first.where("id IS NOT NULL").select("same", F.col("id").alias("doc_id"))
-    items = signed.join(known, ["same", "doc_id"]).select(F.col("doc_id").alias("id"), "keys", "shingles").dropDuplicates(["id"])
-    linked = first.join(similar_classes(items, similarity), "id", "left").select(
-        "same", F.coalesce("component", "id").alias("class_id"))
-    return signed.select("doc_id", "same").join(linked, "same", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    items = signed.where("same IS NOT NULL").select(F.col("same").alias("id"), "keys", "shingles")
+    known = signed.select("doc_id", "same").join(
+        similar_classes(items, similarity).withColumnRenamed("id", "same"), "same", "left").withColumn(
+        "component", F.coalesce("component", "same"))
+    first = known.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return known.join(first, "component", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

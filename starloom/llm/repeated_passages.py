@@ -80,9 +80,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, similarity: float =
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     found = materialize(texts.mapInArrow(cut, SCHEMA), new_run_dir(docs.sparkSession, "paragraphs"))
     place = F.struct("doc_id", "paragraph")
-    one = found.groupBy("same").agg(F.min(place).alias("place"))
-    items = (found.join(one.select("same", "place.doc_id", "place.paragraph"), ["same", "doc_id", "paragraph"])
-             .select(F.col("same").alias("id"), "keys", "shingles").dropDuplicates(["id"]))
+    items = found.select(F.col("same").alias("id"), "keys", "shingles")
     classes = found.drop("keys", "shingles").join(
         similar_classes(items, similarity).withColumnRenamed("id", "same"), "same", "left").withColumn(
         "class_id", F.coalesce("component", "same")).drop("component", "same")
