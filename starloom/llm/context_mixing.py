@@ -31,6 +31,8 @@ from starloom.session import materialize, new_run_dir
 TABLE_BITS = (18, 19, 20, 21)
 #: Slots that are summed together.
 BLOCK = 8192
+#: Symbols that are looked up, and different ones that are predicted, at once.
+STEP, CHUNK = 1 << 19, 1 << 16
 #: Ends every text and stands before it; no byte of UTF-8 has this value.
 END = 255
 #: Words up to this many, the most frequent, are looked up in each task; the others are joined.
@@ -115,7 +117,7 @@ class Model:
 
     def learn(self, symbols: Symbols, times: np.ndarray) -> None:
         """Take in different symbols that occurred ``times`` times."""
-        slots_of, bits_of = [], []
+        flat = self.counts.reshape(-1)
         for bit, before, slots, inputs, chosen, total in self.bits(symbols):
             p = 1 / (1 + np.exp(-total))
             error, sure = (bit - p) * times, p * (1 - p) * times
@@ -129,14 +131,10 @@ class Model:
             self.weights += np.linalg.solve(self.known, slope[:, :, None])[:, :, 0].T
             level = np.rint((total + 8) * (_LEVELS - 1) / 16).astype(np.int64)
             self.map += np.bincount((before * _LEVELS + level) * 2 + bit, times, self.map.size).reshape(self.map.shape)
-            slots_of.append(slots)
-            bits_of.append(bit)
-        flat, times = self.counts.reshape(-1), times.astype(np.int32)
-        for bit, slots in zip(bits_of, slots_of):
+            # The counts act on predictions only after finish()
             for x in slots:
                 np.add.at(flat, 2 * x + bit, times)
         self.seen += int(times.sum())
-        self.finish()
 
     def cost(self, symbols: Symbols) -> np.ndarray:
         """Bits that each symbol takes."""
@@ -193,25 +191,28 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     steps are short and each is twice as long as the last, until the table fills.
     """
     model, table = Model(), Table()
-    last, word, times = (np.zeros(table.mask + 1, t) for t in (np.uint64, np.uint64, np.int64))
+    last, word, times = (np.zeros(table.mask + 1, t) for t in (np.uint64, np.uint64, np.int32))
     read, step = 0, 1 << 18
 
     def learn() -> None:
         used = np.flatnonzero(times)
-        model.learn(Symbols(last[used], word[used]), times[used])
+        for at in range(0, len(used), CHUNK):
+            some = used[at:at + CHUNK]
+            model.learn(Symbols(last[some], word[some]), times[some])
+        model.finish()
         times[:] = 0
         table.clear()
 
     for batch in batches:
         for part in slices(batch, 0, min(step, SLICE_BYTES)):
             symbols, _ = Symbols.of(part.column(0))
-            for at in range(0, len(symbols.key), 1 << 20):
-                some = symbols[slice(at, at + (1 << 20))]
+            for at in range(0, len(symbols.key), STEP):
+                some = symbols[slice(at, at + STEP)]
                 if not table.room(len(some.key) // 2):
                     learn()
                 place, new = table.places(some.key)
                 last[place[new]], word[place[new]] = some.last[new], some.word[new]
-                times += np.bincount(place, minlength=len(times))
+                np.add.at(times, place, np.int32(1))
             read += len(symbols.key)
             if read >= step:
                 learn()
@@ -273,12 +274,13 @@ class Costs:
 
     def of(self, symbols: Symbols) -> np.ndarray:
         out = np.empty(len(symbols.key))
-        for at in range(0, len(out), 1 << 20):
-            some = symbols[slice(at, at + (1 << 20))]
+        for at in range(0, len(out), STEP):
+            some = symbols[slice(at, at + STEP)]
             if not self.table.room(len(some.key) // 2):
                 self.table.clear()
             place, new = self.table.places(some.key)
-            self.values[place[new]] = self.model.cost(some[new])
+            for x in range(0, len(new), CHUNK):
+                self.values[place[new[x:x + CHUNK]]] = self.model.cost(some[new[x:x + CHUNK]])
             out[at:at + len(place)] = self.values[place]
         return out
 

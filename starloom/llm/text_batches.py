@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text handled at once; a single longer document is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1_000_000
 
 #: Each byte of UTF-8 text as words see it: A-Z in lower case, digits, a-z and the
 #: bytes of non-ASCII characters as they are, everything else 0.
