@@ -55,7 +55,7 @@ def fit_linear(hashes: np.ndarray, doc: np.ndarray, earlier: np.ndarray, label:
     the classes apart best. ``share`` is the share of positives among all labelled
     rows; the bias is moved from the sample's share to it."""
     if label.all() or not label.any():
-        return Linear(np.zeros(0, np.uint64), np.zeros(0), np.zeros(earlier.shape[1]), 20.0 if label.all() else -20.0)
+        return Linear(np.zeros(0, np.uint64), np.zeros(0), np.zeros(earlier.shape[1]), 20.0 if label.any() else -20.0)
     vocabulary, word = np.unique(hashes, return_inverse=True)
     n, positive = len(label), label.sum()
     seen = np.bincount(word, minlength=len(vocabulary))
