@@ -10,7 +10,6 @@ session's shared checkpoint folder; the reports then read the stored tables.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starloom.functions import calendar_columns, normalize_key_field
-from starloom.operators.heavy_hitters import frequent_items
 from starloom.operators.records import DATES, TYPED
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
 from starloom.plans.csv_load import load_landed, stage_landed
@@ -58,7 +56,12 @@ _LOCK = threading.Lock()
 
 
 def _key(spark: SparkSession, folder: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder))
+    """The session, the folder, and its sale rows' files with their sizes and
+    times, so that changed input is read anew."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/sale_rows.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    state = [f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files]
+    return (spark.sparkContext.applicationId, folder, *sorted(state))
 
 
 def _prepared(spark: SparkSession, folder: str) -> _Prepared:
@@ -420,20 +423,19 @@ def approx_sale_total_quantiles(spark, folder):
     return est.select(F.inline(pairs)).select(F.col("p").cast("double"), F.col("v").cast("decimal(12,2)").alias("value_est"))
 
 
-def approx_top_sellers(spark, folder, min_share: float = 0.045, k: int = 1000):
-    """Sellers with a large share of valid rows, from Misra-Gries summaries
-    (estimates at most n/(k+1) below the truth); kept when the estimate
-    reaches ``min_share`` of the rows."""
-    valid = _valid(spark, folder)
-    n = valid.count()
-    items = frequent_items(valid, "seller_email", k)
-    return items.where(F.col("count_est") >= F.lit(min_share * n)).select(
-        F.col("item").alias("seller_email"), F.col("count_est").alias("rows_est"))
+def approx_top_sellers(spark, folder, min_share: float = 0.045):
+    """Sellers whose estimated rows reach ``min_share`` of all valid rows. One
+    aggregation of bounded memory gives the estimates and the number of rows."""
+    both = _valid(spark, folder).agg(
+        F.count(F.lit(1)).alias("n"), F.expr("approx_top_k(seller_email, 100, 10000)").alias("top"))
+    return both.select("n", F.inline("top")).where(F.col("count") >= F.lit(min_share) * F.col("n")).select(
+        F.col("item").alias("seller_email"), F.col("count").cast("bigint").alias("rows_est"))
 
 
 # -- the event stream --------------------------------------------------------------
 def _messages_stream(spark, folder, max_files_per_trigger=None):
-    return table_message_stream(spark, folder, "sale_messages.parquet", max_files_per_trigger)
+    # The pattern fits a single file as well as a folder of part files.
+    return table_message_stream(spark, f"{folder.rstrip('/')}/sale_messages.parque[t]", max_files_per_trigger)
 
 
 def event_stream_source(spark, folder):

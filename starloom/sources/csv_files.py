@@ -2,9 +2,8 @@
 
 Files are read with Spark's CSV reader in multi-line mode (quoted commas,
 quotes and newlines stay inside a cell), so each file is read whole by one
-task in file order. The first row of every file is its header. Files are
-grouped by header layout; each layout maps its positions to column names
-and the layouts are unioned by name. Cells stay text, exactly as written.
+task in file order. The first row of every file is its header, which tells
+where the file has each column. Cells stay text, exactly as written.
 """
 
 from __future__ import annotations
@@ -17,45 +16,43 @@ from starloom.session import materialize
 from starloom.sources.landed import NoMatchingFiles
 from starloom.spec import DEFAULT_FILE_GLOB, SALE_COLUMNS
 
-MAX_COLUMNS = 128
-
-
 def plain_file_name(path_col: F.Column) -> F.Column:
     """Base name of a file path as written (the path is URL-encoded)."""
     base = F.regexp_extract(path_col, r"([^/]*)$", 1)
     return F.url_decode(F.replace(base, F.lit("+"), F.lit("%2B")))
 
 
+def _widest_header(spark: SparkSession, folder: str, glob: str) -> int:
+    """The number of cells that the longest first line of any file may have."""
+    lines = spark.read.option("pathGlobFilter", glob).text(folder).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.size(F.split("value", ",")).alias("cells"))
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("cells", "line").alias("cells"))
+    width = first.agg(F.max("cells")).first()[0]
+    if width is None:
+        raise NoMatchingFiles(f"no landed file matches {glob!r}")
+    return width
+
+
 def read_landed_csv(spark: SparkSession, folder: str, work_path: str,
                     glob: str = DEFAULT_FILE_GLOB, columns=SALE_COLUMNS) -> DataFrame:
     """Rows of the CSV files in ``folder`` matching ``glob`` as
     (source_file, line_no, *columns), all text; a column missing from a
     file's header is NULL on its rows. Fails when no file matches."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
-    raw = (spark.read.schema(schema)
+    width = _widest_header(spark, folder, glob)
+    cells = [f"_c{i}" for i in range(width)]
+    raw = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in cells]))
            .options(header=False, multiLine=True, escape='"', quote='"', mode="PERMISSIVE",
-                    pathGlobFilter=glob, encoding="UTF-8")
+                    pathGlobFilter=glob, encoding="UTF-8", maxColumns=max(width, 20480))
            .csv(folder)
            .select(plain_file_name(F.col("_metadata.file_path")).alias("source_file"),
-                   F.monotonically_increasing_id().alias("_rid"), *schema.fieldNames()))
+                   F.monotonically_increasing_id().alias("_rid"), F.array(*cells).alias("_cells")))
     raw = materialize(raw, f"{work_path}/raw")
-    first = raw.groupBy("source_file").agg(F.min("_rid").alias("_first"))
-    rows = raw.join(F.broadcast(first), "source_file").withColumn("line_no", F.col("_rid") - F.col("_first"))
-    headers = rows.where("line_no = 0").select(
-        "source_file", F.array(*[F.regexp_replace(F.col(f"_c{i}"), "^\ufeff", "") for i in range(MAX_COLUMNS)]).alias("h"))
-    # One row per distinct header layout: a handful, whatever the data size.
-    layouts = [r.h for r in headers.select("h").distinct().collect()]
-    if not layouts:
-        raise NoMatchingFiles(f"no landed file matches {glob!r}")
-    body = rows.where("line_no > 0").join(headers, "source_file")
-    frames = []
-    for h in layouts:
-        pos = {n: i for i, n in enumerate(h) if n is not None}
-        part = body.where(F.col("h") == F.array(*[F.lit(x) for x in h]))
-        frames.append(part.select(
-            "source_file", F.col("line_no").cast("bigint"),
-            *[(F.col(f"_c{pos[c]}") if c in pos else F.lit(None).cast("string")).alias(c) for c in columns]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    names = F.transform(F.col("_first._cells"), lambda c: F.regexp_replace(c, "^\ufeff", ""))
+    # Where each file has each column: 0 when its header lacks it
+    headers = raw.groupBy("source_file").agg(F.min_by(F.struct("_rid", "_cells"), "_rid").alias("_first")).select(
+        "source_file", F.col("_first._rid").alias("_start"),
+        *[F.coalesce(F.array_position(names, c), F.lit(0)).cast("int").alias(f"_at_{c}") for c in columns])
+    return raw.join(headers, "source_file").where(F.col("_rid") > F.col("_start")).select(
+        "source_file", (F.col("_rid") - F.col("_start")).alias("line_no"),
+        *[F.when(F.col(f"_at_{c}") > 0, F.get("_cells", F.col(f"_at_{c}") - 1)).alias(c) for c in columns])

@@ -23,7 +23,7 @@ def glob_regex(glob: str) -> str:
             out.append(".")
         else:
             out.append("\\Q" + ch + "\\E" if not ch.isalnum() else ch)
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def matches_glob(name: Column | str, glob: str = DEFAULT_FILE_GLOB) -> Column:

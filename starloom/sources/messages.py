@@ -17,18 +17,22 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
                  "columnNameOfCorruptRecord": _CORRUPT}
+#: Text up to a number that stands outside strings, then the number. Every match
+#: begins where the last one ended, so no match begins inside a string.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]])')
 
 
-def table_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages landed as Parquet files in ``folder``, read as a stream from
-    the first file (the file source's checkpoint records which were read)."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+def table_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages landed as Parquet, read as a stream from the first file (the
+    file source's checkpoint records which were read). ``path`` is a folder, or
+    a pattern that fits folders of part files or single files."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -66,11 +70,15 @@ def decode(messages: DataFrame) -> DataFrame:
     JSON text, booleans read 'true'/'false', and absent members are NULL.
     Every field is NULL when ``ok`` is false.
     """
-    schema = event_json_schema().add(_CORRUPT, T.StringType())
-    parsed = F.from_json(F.col("value"), schema, _JSON_OPTIONS)
-    ok = (F.col("value").isNotNull() & F.ltrim("value").startswith("{")
-          & parsed.isNotNull() & parsed[_CORRUPT].isNull())
+    # Numbers are read as strings, so their text stays. As the only element of a
+    # list, a value with anything after its object is no valid JSON.
+    schema = T.StructType([T.StructField("w", T.ArrayType(event_json_schema())), T.StructField(_CORRUPT, T.StringType())])
+    quoted = F.regexp_replace(F.concat(F.lit('{"w":['), F.col("value"), F.lit("]}")), _BARE_NUMBER, '$1"$2"')
+    parsed = F.from_json(quoted, schema, _JSON_OPTIONS)
+    ok = (F.col("value").rlike(r"^\s*\{") & parsed[_CORRUPT].isNull() & (F.size(parsed["w"]) == 1)
+          & parsed["w"][0].isNotNull())
     d = messages.withColumn("_j", parsed).withColumn("ok", F.coalesce(ok, F.lit(False)))
+    d = d.withColumn("_j", F.when(F.col("ok"), F.col("_j")["w"][0]))
     fields = [F.when(F.col("ok"), F.col("_j")[c]).alias(c) for c in SALE_COLUMNS + EVENT_FIELDS]
     keep = [c for c in messages.columns]
     return d.select(*keep, "ok", *fields)

@@ -68,15 +68,21 @@ def start_sales_ledger(stream: DataFrame, wh: Warehouse, trigger=None) -> Stream
     return _run(stream, wh, "ledger", process, trigger)
 
 
+def _stored(wh: Warehouse, name: str, ddl: str) -> DataFrame:
+    """The rows stored so far; none when no message has come yet."""
+    rows = wh.read_rows(name, ddl)
+    return wh.spark.createDataFrame([], f"{ddl}, batch_id int") if rows is None else rows
+
+
 def stream_daily_totals(wh: Warehouse) -> DataFrame:
-    inc = wh.read_rows("daily", DAILY_DDL)
+    inc = _stored(wh, "daily", DAILY_DDL)
     return inc.groupBy("sale_date").agg(
         F.sum("facts").cast("bigint").alias("facts"), F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
 
 
 def stream_file_counts(wh: Warehouse) -> DataFrame:
-    inc = wh.read_rows("files", FILES_DDL)
+    inc = _stored(wh, "files", FILES_DDL)
     return inc.groupBy("source_file").agg(F.sum("rows_loaded").cast("bigint").alias("rows_loaded"))
 
 
@@ -118,7 +124,7 @@ def start_minute_counts(stream: DataFrame, wh: Warehouse, trigger=None) -> Strea
 
 
 def minute_counts(wh: Warehouse) -> DataFrame:
-    rows = wh.read_rows("minute_counts", MINUTE_DDL)
+    rows = _stored(wh, "minute_counts", MINUTE_DDL)
     latest = rows.groupBy("topic_partition", "window_start").agg(
         F.max_by(F.struct("window_end", "messages", "bad"), "batch_id").alias("r"))
     return latest.select("topic_partition", "window_start", "r.window_end", "r.messages", "r.bad")
@@ -154,4 +160,4 @@ def start_late_messages(stream: DataFrame, wh: Warehouse, threshold_seconds: flo
 
 
 def late_messages(wh: Warehouse) -> DataFrame:
-    return wh.read_rows("late", LATE_DDL).drop("batch_id")
+    return _stored(wh, "late", LATE_DDL).drop("batch_id")

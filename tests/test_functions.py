@@ -76,7 +76,7 @@ def test_file_glob(spark):
              "mock_data (1).csv", "MOCK_DATA ().csv", "XMOCK_DATA (1).csv"]
     got = [r[0] for r in one_col(spark, names).select(matches_glob("c")).collect()]
     assert got == [True, True, False, False, False, True, False]
-    assert glob_regex("a*.csv") == "^a.*\\Q.\\Ecsv$"
+    assert glob_regex("a*.csv") == "^a.*\\Q.\\Ecsv\\z"
 
 
 def test_no_matching_file_is_an_error(spark):

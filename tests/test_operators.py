@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.heavy_hitters import frequent_items
 from starloom.operators.ordered import lag_within_key, running_count_within_key, running_max_before
 from starloom.operators.sequence import number_rows
 
@@ -60,18 +59,6 @@ def test_running_max_before_with_carry(spark, keyed_rows):
             best[k] = max(best.get(k, v), v)
 
 
-def test_frequent_items_bounds(spark):
-    rnd = random.Random(3)
-    items = ["top"] * 3000 + ["second"] * 900 + [f"x{rnd.randint(0, 5000)}" for _ in range(6100)]
-    rnd.shuffle(items)
-    df = spark.createDataFrame([(i,) for i in items], "s string").repartition(5)
-    k = 50
-    est = {r.item: r.count_est for r in frequent_items(df, "s", k).collect()}
-    n = len(items)
-    for item, true in [("top", 3000), ("second", 900)]:
-        assert true - n / (k + 1) <= est[item] <= true
-
-
 def test_number_rows_with_a_third_of_rows_copies_of_one_line(spark, scratch):
     rows = [("f1", i) for i in range(400)] + [("f0", 7)] * 300 + [("f2", i) for i in range(200)]
     df = spark.createDataFrame(rows, "f string, n long").repartition(5)
