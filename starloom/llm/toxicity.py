@@ -131,9 +131,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     return chain
 
 
-def score_documents(docs: DataFrame, chain: Sequence[Linear], categories: Sequence[str], threshold: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, chain: Sequence[Linear], categories: Sequence[str], threshold: float = 0.2) -> DataFrame:
     """``docs`` with ``p_<category>`` for each category and the boolean ``rejected``:
-    the last category's probability reaches ``threshold``.
+    the last category's probability reaches ``threshold``. The default takes a
+    missed toxic document for four times as bad as a clean one lost.
 
     NULL and empty texts have no words and are never rejected. Every row is kept,
     repeated rows too; columns with the new names are replaced.
