@@ -20,8 +20,15 @@ def first_per_event(rows: DataFrame, columns: Sequence[str], event_col: str = "e
     return first.select(event_col, "_r.*")
 
 
-def new_events(first: DataFrame, existing_events: DataFrame | None, event_col: str = "event_id") -> DataFrame:
-    """Drop events already stored; a stored event id is never loaded again."""
-    if existing_events is None:
+def new_events(first: DataFrame, existing_events: DataFrame | None, lowest: str | None, highest: str | None,
+               event_col: str = "event_id") -> DataFrame:
+    """Drop events already stored; a stored event id is never loaded again.
+
+    ``lowest`` and ``highest`` are the smallest and largest event id in
+    ``first``. Only stored events between them can match, so the scan skips
+    the others by their Parquet statistics.
+    """
+    if existing_events is None or lowest is None:
         return first
-    return first.join(existing_events.select(event_col), event_col, "left_anti")
+    stored = existing_events.where(F.col(event_col).between(lowest, highest)).select(event_col)
+    return first.join(stored, event_col, "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.records import clean_cells, stage, with_event_id
 from starloom.plans.load import LoadResult, load_batch
 from starloom.plans.storage import Warehouse
+from starloom.session import new_run_dir, remove_run_dir
 from starloom.sources.landed import scan_landed
 from starloom.spec import DEFAULT_FILE_GLOB, NA_TOKENS
 
@@ -27,7 +28,9 @@ def load_landed(warehouse: Warehouse, sale_rows: DataFrame, glob: str = DEFAULT_
     history = warehouse.batches()
     bid = batch_id if batch_id is not None else (history[-1].batch_id if history else 0) + 1
     start = max([b.max_seq for b in history if b.batch_id < bid], default=0)
-    numbered = scan_landed(sale_rows, warehouse.work_path(bid, "numbered"), glob, start=start)
-    return load_batch(warehouse, stage_landed(numbered, tokens), batch_id=bid, load_ts=load_ts,
-                      all_or_nothing=all_or_nothing, on_table_written=on_table_written,
-                      event_ids_from_files=True)
+    run = new_run_dir(warehouse.spark, "numbers")
+    numbered = scan_landed(sale_rows, run, glob, start=start)
+    result = load_batch(warehouse, stage_landed(numbered, tokens), batch_id=bid, load_ts=load_ts,
+                        all_or_nothing=all_or_nothing, on_table_written=on_table_written)
+    remove_run_dir(warehouse.spark, run)
+    return result

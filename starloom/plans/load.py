@@ -11,7 +11,7 @@ a rerun of N replaces its own output and nothing else):
    joined onto the records so product keys can be hashed; merge product;
 5. pick the first record of each new event id, swap natural keys for ids and
    append the facts, after all dimensions;
-6. commit the batch.
+6. commit the batch and remove its work folder.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from starloom.operators.records import DATES, TYPED
 from starloom.operators.scd1 import merge
 from starloom.plans import dimensions
 from starloom.plans.storage import Warehouse
-from starloom.session import materialize, timestamp_lit
+from starloom.session import materialize, new_run_dir, remove_run_dir, timestamp_lit
 
 DEFAULT_LOAD_TS = dt.datetime(2024, 3, 20, 0, 0, 0)
 
@@ -52,12 +52,19 @@ class BatchRejected(Exception):
         self.bad_rows = bad_rows
 
 
+class OutOfOrder(Exception):
+    """Raised when a batch holds a seq that is not above all earlier batches'.
+
+    Ids and facts go by the first record and attributes by the last one, so an
+    older record that comes later would silently give another star.
+    """
+
+
 @dataclass
 class LoadResult:
     warehouse: Warehouse
     batch_id: int
     load_ts: dt.datetime
-    written: dict
 
 
 def _now() -> dt.datetime:
@@ -77,22 +84,6 @@ def _id_map(merged: DataFrame, key: str, id_col: str) -> DataFrame:
     return merged.select(key, id_col)
 
 
-def _stored_events(warehouse: Warehouse, batch_id: int, staged: DataFrame | None) -> DataFrame:
-    """Stored facts that may share an event id with the batch.
-
-    With ids of the form ``file + ':' + id``, a valid record's id part is a
-    plain decimal or 'None' and holds no ':', so an event id names exactly
-    one file: only stored facts of the batch's own files can match. Fact
-    partitions are sorted by file, so Parquet statistics skip the others.
-    """
-    facts = warehouse.current("fact_sales", below=batch_id)
-    if staged is None:
-        return facts
-    # One row per file of the batch: a small list.
-    files = [r[0] for r in staged.where("is_valid").select("source_file").distinct().collect()]
-    return facts.where(F.col("source_file").isin(files))
-
-
 def keyed_rows(valid: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Valid staged rows with their supplier's id and the product key that
     includes it (supplier ids are resolved before product keys are hashed)."""
@@ -109,14 +100,12 @@ def _parallel(tasks):
 
 def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = None,
                load_ts: dt.datetime | None = None, all_or_nothing: bool = False,
-               on_table_written=None, materialized: bool = False,
-               event_ids_from_files: bool = False) -> LoadResult:
+               on_table_written=None, materialized: bool = False) -> LoadResult:
     """Load staged records (see ``operators.records.stage``) as one batch.
 
     ``materialized`` says ``staged`` is already read from stored files, so
-    it is not written again. ``event_ids_from_files`` says every event id is
-    ``source_file + ':' + id``, which lets the event dedupe read only stored
-    facts of the batch's files (see ``_stored_events``).
+    it is not written again. Every seq must be above those of earlier batches
+    (``OutOfOrder``); a batch that is run again may repeat its own.
 
     ``load_ts`` is the created_at of rows this batch inserts; when omitted it
     is the time of the batch's first attempt.
@@ -131,8 +120,10 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
         # The first attempt's time is recorded, so a rerun keeps created_at.
         load_ts = warehouse.batch_load_ts(batch_id, _now())
 
+    run = new_run_dir(warehouse.spark, "batch")
+
     def work(name: str) -> str:
-        return warehouse.work_path(batch_id, name)
+        return f"{run}/{name}"
 
     notify = on_table_written or (lambda table: None)
 
@@ -145,6 +136,12 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
             raise BatchRejected(bad, n_bad)
 
     valid = staged.where("is_valid")
+    event = F.when(F.col("is_valid"), F.col("event_id"))
+    low_seq, high_seq, low_event, high_event = staged.agg(
+        F.min("seq"), F.max("seq"), F.min(event), F.max(event)).first()
+    done_seq = max([b.max_seq or 0 for b in earlier], default=0)
+    if low_seq is not None and low_seq <= done_seq:
+        raise OutOfOrder(f"batch {batch_id} begins at seq {low_seq}, but seq {done_seq} is loaded already")
 
     def existing(table: str) -> DataFrame | None:
         if not earlier:
@@ -176,10 +173,8 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     merged[spec.table] = (prod, spec)
 
     first = first_per_event(keyed, FACT_SOURCE_COLUMNS)
-    stored_events = None
-    if earlier:
-        stored_events = _stored_events(warehouse, batch_id, staged if event_ids_from_files else None)
-    fresh = new_events(first, stored_events)
+    stored = warehouse.current("fact_sales", below=batch_id) if earlier else None
+    fresh = new_events(first, stored, low_event, high_event)
     for table, key_col, id_col, fact_col in [
         ("dim_customer", "customer_email", "customer_id", "customer_id"),
         ("dim_seller", "seller_email", "seller_id", "seller_id"),
@@ -199,9 +194,9 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
         F.col(TYPED["sale_total_price"]).alias("sale_total_price"),
         timestamp_lit(load_ts).alias("created_at"),
     )
-    warehouse.write("fact_sales", fact.sortWithinPartitions("source_file", "event_id"), batch_id)
+    warehouse.write("fact_sales", fact.sortWithinPartitions("event_id"), batch_id)
     notify("fact_sales")
 
-    max_seq = staged.agg(F.max("seq")).first()[0] or 0
-    warehouse.commit(batch_id, load_ts, max(max_seq, warehouse.max_seq()), {})
-    return LoadResult(warehouse, batch_id, load_ts, {})
+    warehouse.commit(batch_id, load_ts, max(high_seq or 0, done_seq))
+    remove_run_dir(warehouse.spark, run)
+    return LoadResult(warehouse, batch_id, load_ts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.records import DATES, TYPED
+from starloom.operators.sequence import number_rows
 from starloom.sources.landed import matches_glob
 from starloom.spec import (
     DEFAULT_FILE_GLOB,
@@ -58,16 +59,17 @@ def file_header_conformance(source_files: DataFrame, glob: str = DEFAULT_FILE_GL
     )
 
 
-def landing_file_inventory(source_files: DataFrame, sale_rows: DataFrame,
+def landing_file_inventory(source_files: DataFrame, sale_rows: DataFrame, work_path: str,
                            glob: str = DEFAULT_FILE_GLOB) -> DataFrame:
     """Every landed file: landing rank, stored rows, whether it is loaded.
-    The rank window runs over the file manifest, one row per file."""
-    from pyspark.sql.window import Window
-
+    Files without a landing time come first."""
+    landed = F.coalesce(F.unix_micros(F.col("landed_at").cast("timestamp")), F.lit(-1 << 63))
+    files = source_files.select("file_name", "landed_at", landed.alias("_landed"),
+                                F.coalesce("file_name", F.lit("")).alias("_name"))
+    ranked = number_rows(files, ["_landed", "_name"], work_path, name="landing_rank")
     rows = sale_rows.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
-    rank = F.row_number().over(Window.orderBy("landed_at", "file_name")).cast("int")
-    return source_files.join(rows, "file_name", "left").select(
-        "file_name", "landed_at", rank.alias("landing_rank"),
+    return ranked.join(rows, "file_name", "left").select(
+        "file_name", "landed_at", F.col("landing_rank").cast("int"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         matches_glob("file_name", glob).alias("loadable"))
 

@@ -19,10 +19,11 @@ from pyspark.sql.window import Window
 
 from starloom.functions import calendar_columns, normalize_key_field
 from starloom.operators.records import DATES, TYPED
+from starloom.operators.sequence import number_rows
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
 from starloom.plans.csv_load import load_landed, stage_landed
 from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, keyed_rows, load_batch
-from starloom.plans.storage import Warehouse
+from starloom.plans.storage import LAST_SEQ, Warehouse
 from starloom.session import materialize, new_run_dir
 from starloom.sources.landed import loadable_rows, scan_landed
 from starloom.sources.messages import MESSAGE_SCHEMA, decode, stage_messages, table_message_stream
@@ -291,21 +292,28 @@ def replay_idempotent_load(spark, folder):
     return wh.current("fact_sales")
 
 
+def _stored_parts(rows: DataFrame, by: str, path: str) -> list[tuple[object, DataFrame]]:
+    """Store ``rows`` once, in a folder for each value of ``by`` (few values);
+    give the values in order, NULL last, each with its rows."""
+    rows.write.partitionBy(by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    values = [r[0] for r in stored.select(by).distinct().collect()]
+    return [(v, stored.where(F.col(by).eqNullSafe(F.lit(v))).drop(by))
+            for v in sorted(values, key=lambda v: (v is None, v))]
+
+
 def created_at_audit(spark, folder):
     """Two batches: the first half of the loadable file names (rounded up)
     at one load time, the rest a day later. Returns each key's created_at,
     which is the time of the first batch that carried it."""
+    run = new_run_dir(spark, "audit")
     rows = loadable_rows(table(spark, folder, "sale_rows"))
-    # One row per file: the numbering window is manifest-sized.
-    files = rows.select("source_file").distinct().select(
-        "source_file",
-        F.row_number().over(Window.orderBy("source_file")).alias("_i"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
-    first = files.where(F.col("_i") <= F.ceil(F.col("_n") / 2)).select("source_file")
-    t1, t2 = DEFAULT_LOAD_TS, DEFAULT_LOAD_TS + dt.timedelta(days=1)
-    wh = Warehouse(spark, new_run_dir(spark, "audit"))
-    load_landed(wh, rows.join(first, "source_file", "left_semi"), load_ts=t1)
-    load_landed(wh, rows.join(first, "source_file", "left_anti"), load_ts=t2)
+    files = materialize(rows.select("source_file").distinct(), f"{run}/files")
+    later = (F.col("place") > (files.count() + 1) // 2).cast("int").alias("later")
+    halves = number_rows(files, ["source_file"], f"{run}/order", name="place").select("source_file", later)
+    wh = Warehouse(spark, f"{run}/star")
+    for half, part in _stored_parts(rows.join(halves, "source_file"), "later", f"{run}/rows"):
+        load_landed(wh, part, load_ts=DEFAULT_LOAD_TS + dt.timedelta(days=half))
     star = wh.star()
     frames = [star[t].select(F.lit(t).alias("table_name"),
                              F.col(TABLE_KEYS[t][1]).cast("string").alias("natural_key"),
@@ -316,27 +324,40 @@ def created_at_audit(spark, folder):
     return out
 
 
-def incremental_landing_load(spark, folder):
-    """Daily batches by landing day; returns dim_customer after the last.
-
-    The batch schedule (which files landed on which day) comes from the
-    landing manifest, one row per file; each batch is a plain filtered scan
-    of the landed rows, so its numbering input is deterministic."""
+def _load_daily(spark, folder, listed_only: bool = False) -> Warehouse:
+    """Load the landed rows in one batch for each landing day. Files that the
+    manifest lacks make a last batch, or are left out with ``listed_only``."""
+    run = new_run_dir(spark, "daily")
     rows = loadable_rows(table(spark, folder, "sale_rows"))
-    manifest = table(spark, folder, "source_files").select(
-        F.col("file_name").alias("source_file"), F.to_date("landed_at").alias("landing_day"))
-    names = rows.select("source_file").distinct().join(manifest, "source_file", "left")
-    schedule: dict = {}
-    for name, day in names.collect():
-        schedule.setdefault(day, []).append(name)
-    # Files missing from the manifest go last, in a batch of their own.
-    days = sorted(schedule, key=lambda d: (d is None, d))
-    wh = Warehouse(spark, new_run_dir(spark, "daily"))
-    for i, day in enumerate(days, start=1):
-        part = rows.where(F.col("source_file").isin(schedule[day]))
+    days = table(spark, folder, "source_files").groupBy(F.col("file_name").alias("source_file")).agg(
+        F.min(F.to_date("landed_at")).alias("landing_day"))
+    wh = Warehouse(spark, f"{run}/star")
+    parts = _stored_parts(rows.join(days, "source_file", "inner" if listed_only else "left"), "landing_day", f"{run}/rows")
+    for day, part in parts:
         load_ts = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1) if day else DEFAULT_LOAD_TS
-        load_landed(wh, part, batch_id=i, load_ts=load_ts)
-    return wh.current("dim_customer")
+        load_landed(wh, part, load_ts=load_ts)
+    return wh
+
+
+def incremental_landing_load(spark, folder):
+    """Daily batches by landing day; returns dim_customer after the last."""
+    return _load_daily(spark, folder).current("dim_customer")
+
+
+def dimension_compaction(spark, folder):
+    """Load daily batches, fold every dimension's versions into one partition,
+    and return the products as that partition stores them."""
+    wh = _load_daily(spark, folder, listed_only=True)
+    return wh.compacted("dim_product", wh.compact()).drop(LAST_SEQ)
+
+
+def sales_wide_mart(spark, folder):
+    """Publish each sale with its dimensions' current attributes as one flat
+    table, stored by month so that a report on one month reads only that."""
+    mart = reports.sales_wide(_star(spark, folder))
+    path = new_run_dir(spark, "mart")
+    mart.write.partitionBy("year_num", "month_num").parquet(path)
+    return spark.read.schema(mart.schema).parquet(path).select(mart.columns)
 
 
 # -- input profiles ---------------------------------------------------------------
@@ -354,7 +375,7 @@ def file_header_conformance(spark, folder):
 
 def landing_file_inventory(spark, folder):
     return profiles.landing_file_inventory(table(spark, folder, "source_files"),
-                                           table(spark, folder, "sale_rows"))
+                                           table(spark, folder, "sale_rows"), new_run_dir(spark, "inventory"))
 
 
 def email_variant_groups(spark, folder):
@@ -465,22 +486,25 @@ class SimulatedStop(Exception):
     """Raised on purpose to stop a load part-way through a micro-batch."""
 
 
-def stream_restart_resume(spark, folder, stop_after: str = "dim_store"):
-    """Stop the stream load right after its first write of ``stop_after``,
-    then restart it from the same checkpoint and output folder."""
+def stream_restart_resume(spark, folder, stops=("dim_store", "fact_sales")):
+    """Stop the stream load after it first writes each table of ``stops`` in
+    turn, and restart it every time from the same checkpoint and output folder."""
     wh = Warehouse(spark, new_run_dir(spark, "restart"))
-    state = {"stopped": False}
-
-    def stop_once(written_table):
-        if written_table == stop_after and not state["stopped"]:
-            state["stopped"] = True
-            raise SimulatedStop(f"stopped after writing {written_table}")
-
-    try:
-        run_stream_load(with_offset_seq(_messages_stream(spark, folder)), wh, on_table_written=stop_once)
-    except Exception:
-        if not state["stopped"]:
-            raise
+    left = list(stops)
+
+    def stop(written_table):
+        if left and written_table == left[0]:
+            raise SimulatedStop(f"stopped after writing {left.pop(0)}")
+
+    while left:
+        before = len(left)
+        try:
+            run_stream_load(with_offset_seq(_messages_stream(spark, folder)), wh, on_table_written=stop)
+        except Exception:
+            if len(left) == before:
+                raise
+            continue
+        break  # the stream ended before the next stop
     run_stream_load(with_offset_seq(_messages_stream(spark, folder)), wh)
     return wh.current("fact_sales")
 
@@ -542,11 +566,12 @@ def stream_customer_state(spark, folder):
 
 
 def csv_sales_publish(spark, folder):
-    """Publish the landed rows as JSON event lines (in seq order) and return
-    the messages as written."""
+    """Publish the landed rows as JSON event lines (in seq order), with a
+    report of the rows sent beside them, and return the messages."""
     run = new_run_dir(spark, "publish")
     msgs = event_messages(_prepared(spark, folder).staged)
     write_event_lines(msgs, f"{run}/events")
+    profiles.rows_sent_by_file(msgs).write.parquet(f"{run}/rows_sent")
     return msgs
 
 

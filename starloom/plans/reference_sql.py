@@ -242,6 +242,14 @@ ORACLE: dict[str, str] = {
     "CAST(isodow(d_sale_date) AS INTEGER) AS day_of_week_num FROM typed WHERE d_sale_date IS NOT NULL",
     "csv_star_load": STAR_CTES + "SELECT * FROM fact_sales",
     "replay_idempotent_load": STAR_CTES + "SELECT * FROM fact_sales",
+    "sales_wide_mart": STAR_CTES + "SELECT fact_id, event_id, full_date AS sale_date, year_num, quarter_num, month_num, "
+    "day_of_week_num, customer_id, customer_email, c.age AS customer_age, c.country AS customer_country, pet_type, "
+    "pet_category, seller_id, seller_email, s.country AS seller_country, store_id, store_name, st.city AS store_city, "
+    "st.country AS store_country, f.supplier_id, supplier_name, su.country AS supplier_country, product_id, product_name, "
+    "p.category AS product_category, p.brand AS product_brand, p.price AS product_price, p.rating AS product_rating, "
+    "sale_quantity, sale_total_price FROM fact_sales f JOIN dim_date d ON date_id = sale_date_id "
+    "JOIN dim_customer c USING (customer_id) JOIN dim_seller s USING (seller_id) JOIN dim_store st USING (store_id) "
+    "JOIN dim_supplier su ON su.supplier_id = f.supplier_id JOIN dim_product p USING (product_id)",
     "dim_customer_upsert": STAR_CTES + "SELECT * FROM dim_customer",
     "dim_seller_upsert": STAR_CTES + "SELECT * FROM dim_seller",
     "dim_store_upsert": STAR_CTES + "SELECT * FROM dim_store",

@@ -170,3 +170,30 @@ def pet_type_category_sales(star: dict[str, DataFrame]) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.sum("sale_quantity").cast("bigint").alias("quantity"),
         _revenue().alias("revenue"))
+
+
+def sales_wide(star: dict[str, DataFrame]) -> DataFrame:
+    """One row per sale with the current attributes of its dimension rows."""
+    def attributes(table: str, id_col: str, **names: str) -> DataFrame:
+        return star[table].select(id_col, *[F.col(c).alias(n) for n, c in names.items()])
+
+    sales = (
+        star["fact_sales"]
+        .join(attributes("dim_date", "date_id", sale_date="full_date", year_num="year_num", quarter_num="quarter_num",
+                         month_num="month_num", day_of_week_num="day_of_week_num")
+              .withColumnRenamed("date_id", "sale_date_id"), "sale_date_id")
+        .join(attributes("dim_customer", "customer_id", customer_email="customer_email", customer_age="age",
+                         customer_country="country", pet_type="pet_type", pet_category="pet_category"), "customer_id")
+        .join(attributes("dim_seller", "seller_id", seller_email="seller_email", seller_country="country"), "seller_id")
+        .join(attributes("dim_store", "store_id", store_name="store_name", store_city="city", store_country="country"),
+              "store_id")
+        .join(attributes("dim_supplier", "supplier_id", supplier_name="supplier_name", supplier_country="country"),
+              "supplier_id")
+        .join(attributes("dim_product", "product_id", product_name="product_name", product_category="category",
+                         product_brand="brand", product_price="price", product_rating="rating"), "product_id"))
+    return sales.select(
+        "fact_id", "event_id", "sale_date", "year_num", "quarter_num", "month_num", "day_of_week_num",
+        "customer_id", "customer_email", "customer_age", "customer_country", "pet_type", "pet_category",
+        "seller_id", "seller_email", "seller_country", "store_id", "store_name", "store_city", "store_country",
+        "supplier_id", "supplier_name", "supplier_country", "product_id", "product_name", "product_category",
+        "product_brand", "product_price", "product_rating", "sale_quantity", "sale_total_price")

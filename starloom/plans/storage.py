@@ -7,6 +7,10 @@ insert-only, so the current fact is every partition. ``<root>/_commits``
 records finished batches; readers see committed batches only, so a batch
 that failed halfway is invisible until it is run again, and a rerun of batch
 N overwrites exactly the partitions batch N wrote before.
+
+Every ``COMPACT_EVERY`` batches the dimensions are compacted: their current
+rows go to ``_compacted/<table>/batch_id=N``, and readers then need only that
+partition and the batches after N, however many came before.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ QUARANTINE_DDL = (
     "seq bigint, source_file string, line_no bigint, event_id string, "
     "reason string"
 )
-COMMIT_DDL = "load_ts timestamp_ntz, max_seq bigint, written map<string,bigint>"
+COMMIT_DDL = "load_ts timestamp_ntz, max_seq bigint"
+COMPACT_EVERY = 16
+DIMENSIONS = [t for t in TABLES if t != "fact_sales"]
 
 
 def _stored_ddl(table: str) -> str:
@@ -45,7 +51,6 @@ class BatchInfo:
     batch_id: int
     load_ts: dt.datetime
     max_seq: int
-    written: dict
 
 
 class Warehouse:
@@ -55,14 +60,12 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._batches: list[BatchInfo] | None = None
+        self._compacted: list[int] | None = None
         self._present: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def work_path(self, batch_id: int, name: str) -> str:
-        return f"{self.root}/_work/batch_id={batch_id}/{name}"
-
     # -- creation -----------------------------------------------------------
     def _exists(self, path: str) -> bool:
         if path in self._present:
@@ -98,7 +101,7 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Forget the cached commit list (after another writer committed)."""
-        self._batches = None
+        self._batches = self._compacted = None
 
     def _read_batches(self) -> list[BatchInfo]:
         p = self.path("_commits")
@@ -110,20 +113,47 @@ class Warehouse:
             .orderBy("batch_id")
             .collect()
         )
-        return [BatchInfo(r.batch_id, r.load_ts, r.max_seq, dict(r.written or {})) for r in rows]
+        return [BatchInfo(r.batch_id, r.load_ts, r.max_seq) for r in rows]
 
     def last_batch(self) -> int:
         b = self.batches()
         return b[-1].batch_id if b else 0
 
-    def max_seq(self) -> int:
-        return max([b.max_seq or 0 for b in self.batches()], default=0)
-
-    def commit(self, batch_id: int, load_ts: dt.datetime, max_seq: int, written: dict) -> None:
+    def commit(self, batch_id: int, load_ts: dt.datetime, max_seq: int) -> None:
         schema = T.StructType.fromDDL(COMMIT_DDL)
-        df = self.spark.createDataFrame([(load_ts, int(max_seq), {k: int(v) for k, v in written.items()})], schema)
+        df = self.spark.createDataFrame([(load_ts, int(max_seq))], schema)
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.path('_commits')}/batch_id={batch_id}")
         self._batches = None
+        if batch_id % COMPACT_EVERY == 0:
+            self.compact()
+
+    # -- compaction ----------------------------------------------------------
+    def compactions(self) -> list[int]:
+        """The batches up to which dimensions were compacted, oldest first."""
+        if self._compacted is None:
+            p = self.path("_compactions")
+            rows = self.spark.read.schema("upto int").parquet(p).collect() if self._exists(p) else []
+            self._compacted = sorted({r.upto for r in rows})
+        return list(self._compacted)
+
+    def compacted(self, table: str, upto: int) -> DataFrame:
+        """A dimension as the compaction after batch ``upto`` stored it."""
+        return self.spark.read.schema(_stored_ddl(table)).parquet(f"{self.root}/_compacted/{table}/batch_id={upto}")
+
+    def compact(self) -> int:
+        """Store the current rows of every dimension in one partition each and
+        return the last batch in them. Readers use the partitions once all are
+        written, so a compaction that stops midway changes nothing."""
+        upto = self.last_batch()
+        if upto and upto not in self.compactions():
+            for table in DIMENSIONS:
+                if self._exists(self.path(table)):
+                    self.current(table, keep_internal=True).write.mode("overwrite").parquet(
+                        f"{self.root}/_compacted/{table}/batch_id={upto}")
+            self.spark.createDataFrame([(upto,)], "upto int").coalesce(1).write.mode("append").parquet(
+                self.path("_compactions"))
+            self._compacted = None
+        return upto
 
     def batch_load_ts(self, batch_id: int, default: dt.datetime) -> dt.datetime:
         """Load time of a batch: the one recorded by an earlier attempt of the
@@ -141,39 +171,38 @@ class Warehouse:
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
         self._present.add(self.path(table))
 
-    def stored(self, table: str, upto: int | None = None, below: int | None = None) -> DataFrame:
+    def stored(self, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
         """All stored rows of ``table`` from committed batches (partition
-        pruned to ``batch_id <= upto`` or ``< below``), with ``batch_id``."""
+        pruned to ``after < batch_id <= upto``), with ``batch_id``."""
         schema = T.StructType.fromDDL(_stored_ddl(table) + ", batch_id int")
         if not self._exists(self.path(table)):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
         committed = [0] + [b.batch_id for b in self.batches()]
         df = df.where(F.col("batch_id").isin(committed))
-        if below is not None:
-            df = df.where(F.col("batch_id") < below)
+        if after is not None:
+            df = df.where(F.col("batch_id") > after)
         if upto is not None:
             df = df.where(F.col("batch_id") <= upto)
         return df
 
-    def _versions(self, table: str, limit: int) -> int:
-        """How many committed batches may hold rows of ``table``: those that
-        recorded writing to it, or every batch when none recorded counts."""
-        seen = [b for b in self.batches() if 0 < b.batch_id <= limit]
-        return sum(1 for b in seen if b.written.get(table, 1) > 0)
-
     def current(self, table: str, upto: int | None = None, below: int | None = None,
                 keep_internal: bool = False) -> DataFrame:
         """The current rows of a table: for a dimension, each key's row from
         its latest batch; for the fact and quarantine, every stored row."""
-        df = self.stored(table, upto=upto, below=below)
         cols = [f.name for f in T.StructType.fromDDL(_stored_ddl(table)).fields]
-        if table in ("fact_sales", "quarantine"):
-            return df.select(*cols)
-        limit = (below - 1) if below is not None else (upto if upto is not None else self.last_batch())
-        if self._versions(table, limit) > 1:
-            key = TABLE_KEYS[table][1]
-            latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+        limit = below - 1 if below is not None else self.last_batch() if upto is None else upto
+        if table not in DIMENSIONS:
+            return self.stored(table, upto=limit).select(*cols)
+        base = max([n for n in self.compactions() if n <= limit], default=None)
+        df = self.stored(table, upto=limit, after=base)
+        versions = sum((base or 0) < b.batch_id <= limit for b in self.batches())
+        if base is not None:
+            whole = self.compacted(table, base)
+            df = df.unionByName(whole.withColumn("batch_id", F.lit(base))) if versions else whole
+            versions += 1
+        if versions > 1:
+            latest = df.groupBy(TABLE_KEYS[table][1]).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
             df = latest.select("r.*")
         out = df.select(*cols)
         return out if keep_internal else out.drop(LAST_SEQ)

@@ -38,18 +38,27 @@ def table_message_stream(spark: SparkSession, path: str, max_files_per_trigger:
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                          options: dict | None = None) -> DataFrame:
     """Messages of a Kafka topic from the earliest offset, in the message
-    layout. Needs the Spark Kafka connector on the classpath."""
+    layout (see ``topic_messages``). Needs the Spark Kafka connector on the
+    classpath."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", "earliest"))
+              .option("startingOffsets", "earliest").option("includeHeaders", "true"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(
+    return topic_messages(reader.load())
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Kafka records in the message layout, plus the ``seq`` that their sender
+    put into the headers (NULL without one)."""
+    header = F.filter("headers", lambda h: h["key"] == "seq")
+    return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("topic_partition"),
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
         F.col("value").cast("string").alias("value"),
+        F.get(header, F.lit(0))["value"].cast("string").cast("bigint").alias("seq"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.records import clean_cells, with_event_id
@@ -30,9 +30,15 @@ def write_event_lines(messages: DataFrame, folder: str, files: int | None = None
     ordered.sortWithinPartitions("seq").write.mode("overwrite").json(folder)
 
 
+def seq_header(seq: Column) -> Column:
+    """The message headers that hold ``seq``, as ``sources.messages`` reads them."""
+    return F.array(F.struct(F.lit("seq").alias("key"), seq.cast("string").cast("binary").alias("value")))
+
+
 def write_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Send the messages to a Kafka topic (needs the Spark Kafka connector)."""
-    (messages.select(F.col("value"))
+    """Send the messages to a Kafka topic (needs the Spark Kafka connector).
+    Tasks send at the same time, so each message carries its seq in a header."""
+    (messages.select("value", seq_header(F.col("seq")).alias("headers"))
      .write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic)

@@ -51,19 +51,20 @@ def start_sales_ledger(stream: DataFrame, wh: Warehouse, trigger=None) -> Stream
         valid = stage_messages(decode(batch)).where("is_valid")
         first = first_per_event(valid, ["seq", "event_id", "source_file", DATES["sale_date"],
                                         TYPED["sale_quantity"], TYPED["sale_total_price"]])
-        fresh = new_events(first, wh.read_rows("ledger", LEDGER_DDL, below=bid))
+        ids = valid.agg(F.min("event_id"), F.max("event_id")).first()
+        fresh = new_events(first, wh.read_rows("ledger", LEDGER_DDL, below=bid), *ids)
         fresh = fresh.select("event_id", "seq", "source_file",
                              F.col(DATES["sale_date"]).alias("sale_date"),
                              F.col(TYPED["sale_quantity"]).alias("sale_quantity"),
                              F.col(TYPED["sale_total_price"]).alias("sale_total_price"))
-        wh.write_rows("ledger", fresh, bid)
+        wh.write_rows("ledger", fresh.sortWithinPartitions("event_id"), bid)
         fresh = wh.spark.read.parquet(f"{wh.path('ledger')}/batch_id={bid}")
         wh.write_rows("daily", fresh.groupBy("sale_date").agg(
             F.count(F.lit(1)).alias("facts"), F.sum("sale_quantity").cast("bigint").alias("quantity"),
             F.sum("sale_total_price").cast("decimal(22,2)").alias("revenue")), bid)
         wh.write_rows("files", fresh.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows_loaded")), bid)
-        wh.commit(bid, _now(), 0, {})
+        wh.commit(bid, _now(), 0)
 
     return _run(stream, wh, "ledger", process, trigger)
 
@@ -99,7 +100,7 @@ def start_customer_state(stream: DataFrame, wh: Warehouse, trigger=None) -> Stre
         existing = wh.current(spec.table, below=bid, keep_internal=True) if earlier else None
         m = merge(valid, spec, existing, ts)
         wh.write(spec.table, m.where("_changed"), bid)
-        wh.commit(bid, ts, 0, {})
+        wh.commit(bid, ts, 0)
 
     return _run(stream, wh, "customers", process, trigger)
 
@@ -118,7 +119,7 @@ def start_minute_counts(stream: DataFrame, wh: Warehouse, trigger=None) -> Strea
 
     def process(batch: DataFrame, batch_id: int) -> None:
         wh.write_rows("minute_counts", batch, batch_id + 1)
-        wh.commit(batch_id + 1, _now(), 0, {})
+        wh.commit(batch_id + 1, _now(), 0)
 
     return _run(counts, wh, "minutes", process, trigger, output_mode="update")
 
@@ -154,7 +155,7 @@ def start_late_messages(stream: DataFrame, wh: Warehouse, threshold_seconds: flo
                                           "high_water", "lateness_seconds"), bid)
         wh.write_rows("high_water", rows.groupBy("topic_partition").agg(
             F.max("received_at").alias("high_water")), bid)
-        wh.commit(bid, _now(), 0, {})
+        wh.commit(bid, _now(), 0)
 
     return _run(stream, wh, "late", process, trigger)
 
