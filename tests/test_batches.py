@@ -89,7 +89,11 @@ def test_schema_create_leaves_existing_tables(spark, scratch):
     assert again.current("fact_sales").count() == 1
 
 
-def test_entity_projection_uses_the_tables_names(spark, data_dir):
+def test_last_projected_records_are_the_dimensions(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    row = q.entity_projection(spark, folder)
-    assert row.count() == q._valid(spark, folder).count()
+    made, star = q.entity_projection(spark, folder), q.loaded_star(spark, folder).star()
+    for t in storage.DIMENSIONS:
+        names = made.schema[t].dataType.names
+        last = made.groupBy(F.col(f"{t}.{storage.TABLE_KEYS[t][1]}")).agg(F.max_by(t, "seq").alias("r")).select("r.*")
+        assert set(star[t].columns) - set(names) == {storage.TABLE_KEYS[t][0], "created_at"}
+        assert sorted(map(str, last.collect())) == sorted(map(str, star[t].select(names).collect()))
