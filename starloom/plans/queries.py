@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,21 @@ from starloom.functions import calendar_columns, normalize_key_field
 from starloom.operators.records import DATES, TYPED
 from starloom.operators.sequence import number_rows
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
+from starloom.plans.change_feed import change_feed
 from starloom.plans.csv_load import load_landed, stage_landed
 from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, keyed_rows, load_batch
+from starloom.plans.salvage import salvage
 from starloom.plans.storage import LAST_SEQ, Warehouse
+from starloom.plans.withdrawal import latest_file, withdraw_file
 from starloom.session import materialize, new_run_dir
+from starloom.sources.drift import event_field_types
 from starloom.sources.landed import loadable_rows, scan_landed
-from starloom.sources.messages import MESSAGE_SCHEMA, decode, stage_messages, table_message_stream
+from starloom.sources.messages import MESSAGE_SCHEMA, NUMBERED_SCHEMA, decode, stage_messages, table_message_stream
 from starloom.sources.publish import event_messages, write_event_lines
 from starloom.spec import (
     PRODUCT_KEY_FIELDS,
     SALE_COLUMNS,
+    STAR_DDL,
     STORE_KEY_FIELDS,
     SUPPLIER_KEY_FIELDS,
     TABLE_KEYS,
@@ -38,6 +44,8 @@ from starloom.spec import (
 )
 from starloom.streaming import reports as stream_reports
 from starloom.streaming.load import run_stream_load, with_offset_seq
+from starloom.streaming.partitions import load_waiting, start_partitioned_load
+from starloom.streaming.receipts import receipts_by_day, start_receipt_load
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -351,6 +359,35 @@ def dimension_compaction(spark, folder):
     return wh.compacted("dim_product", wh.compact()).drop(LAST_SEQ)
 
 
+def star_change_feed(spark, folder):
+    """Load daily batches and store what each of them inserted or changed, with the
+    whole new rows; return the list of changes by landing day."""
+    wh = _load_daily(spark, folder, listed_only=True)
+    feed = materialize(change_feed(wh), new_run_dir(spark, "feed"))
+    # A daily batch loads at the end of its landing day
+    days = spark.createDataFrame([(b.batch_id, b.load_ts.date() - dt.timedelta(days=1)) for b in wh.batches()],
+                                 "batch_id int, batch_date date")
+    return feed.join(days, "batch_id").select("batch_date", "table_name", "natural_key", "id", "operation", "changed_columns")
+
+
+def quarantine_salvage(spark, folder):
+    """Load the landed rows, then load the quarantined sales that are complete but
+    for unreadable descriptive cells; return the facts which that adds."""
+    staged = _prepared(spark, folder).staged
+    wh = Warehouse(spark, new_run_dir(spark, "salvaged"))
+    load_batch(wh, staged, load_ts=DEFAULT_LOAD_TS, materialized=True)
+    added = salvage(wh, staged, load_ts=DEFAULT_LOAD_TS + dt.timedelta(days=1))
+    return wh.batch_rows("fact_sales", STAR_DDL["fact_sales"], added.batch_id)
+
+
+def landed_file_withdrawal(spark, folder, source_file: str | None = None):
+    """Take a file (by default the one that landed last) out of the loaded star;
+    return the customers that are left."""
+    source_file = source_file or latest_file(table(spark, folder, "source_files"))
+    target = Warehouse(spark, new_run_dir(spark, "withdrawn"))
+    return withdraw_file(loaded_star(spark, folder), _valid(spark, folder), source_file, target).current("dim_customer")
+
+
 def sales_wide_mart(spark, folder):
     """Publish each sale with its dimensions' current attributes as one flat
     table, stored by month so that a report on one month reads only that."""
@@ -425,6 +462,7 @@ supplier_product_counts = _report(reports.supplier_product_counts)
 product_date_anomalies = _report(reports.product_date_anomalies)
 pet_type_category_sales = _report(reports.pet_type_category_sales)
 monthly_new_vs_returning_customers = _report(reports.monthly_new_vs_returning_customers)
+products_bought_together = _report(reports.products_bought_together)
 customer_segment_clustering = _report(segments.customer_segments)
 
 
@@ -482,6 +520,30 @@ def stream_star_load(spark, folder):
     return wh.current("fact_sales")
 
 
+def stream_multi_partition_order(spark, folder):
+    """Load a topic with several partitions by the messages' own numbers."""
+    stream = table_message_stream(spark, f"{folder.rstrip('/')}/sale_topic_messages.parque[t]", schema=NUMBERED_SCHEMA)
+    wh = Warehouse(spark, new_run_dir(spark, "partitions"))
+    start_partitioned_load(stream, wh).awaitTermination()
+    load_waiting(wh)
+    return wh.current("fact_sales")
+
+
+def stream_receipt_ledger(spark, folder, stretches: int = 4):
+    """Receive the topic in several stretches, stopping the load after each and
+    resuming it with the next; return what became of the messages of each day."""
+    run = new_run_dir(spark, "receipt-ledger")
+    messages = table(spark, folder, "sale_messages")
+    ends = messages.agg(F.percentile_approx("msg_offset", [i / stretches for i in range(1, stretches)])).first()[0] or []
+    wh = Warehouse(spark, f"{run}/star")
+    for low, high in pairwise([None, *ends, None]):
+        part = messages if low is None else messages.where(F.col("msg_offset") > low)
+        part = part if high is None else part.where(F.col("msg_offset") <= high)
+        part.write.mode("append").parquet(f"{run}/topic")
+        start_receipt_load(with_offset_seq(table_message_stream(spark, f"{run}/topic")), wh).awaitTermination()
+    return receipts_by_day(wh)
+
+
 class SimulatedStop(Exception):
     """Raised on purpose to stop a load part-way through a micro-batch."""
 
@@ -519,16 +581,18 @@ def message_redelivery_report(spark, folder):
     grouped = cand.groupBy("value").agg(
         F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("copies")).where("copies >= 2")
-    decoded = decode(grouped.select("value").withColumn("msg_offset", F.lit(None).cast("bigint")))
-    return grouped.join(decoded.select("value", "_event_id"), "value").select(
-        "first_offset", "last_offset", "copies", F.col("_event_id").alias("event_id"))
+    return decode(grouped).select("first_offset", "last_offset", "copies", F.col("_event_id").alias("event_id"))
+
+
+def event_schema_drift(spark, folder):
+    """New, missing and retyped fields of the sale events."""
+    return event_field_types(table(spark, folder, "sale_messages"))
 
 
 def rejected_message_report(spark, folder):
     msgs = with_offset_seq(table(spark, folder, "sale_messages"))
-    staged = stage_messages(decode(msgs))
-    return staged.where(~F.col("is_valid")).join(
-        msgs.select("seq", "msg_offset", "received_at", "value"), "seq").select(
+    staged = stage_messages(decode(msgs), keep=["msg_offset", "received_at", "value"])
+    return staged.where(~F.col("is_valid")).select(
         "msg_offset", "received_at",
         F.when(F.col("ok"), F.lit("invalid")).otherwise(F.lit("undecodable")).alias("kind"), "value")
 

@@ -197,3 +197,28 @@ def sales_wide(star: dict[str, DataFrame]) -> DataFrame:
         "seller_id", "seller_email", "seller_country", "store_id", "store_name", "store_city", "store_country",
         "supplier_id", "supplier_name", "supplier_country", "product_id", "product_name", "product_category",
         "product_brand", "product_price", "product_rating", "sale_quantity", "sale_total_price")
+
+
+def products_bought_together(star: dict[str, DataFrame], min_customers: int = 5, products_per_task: int = 1000) -> DataFrame:
+    """Pairs of products that at least ``min_customers`` customers both bought.
+
+    Products with fewer customers are in no such pair and go first. The pairs of a
+    customer with very many products are made in parts of ``products_per_task``.
+    """
+    bought = star["fact_sales"].select("customer_id", "product_id").distinct()
+    customers = star["fact_sales"].agg(F.count_distinct("customer_id")).first()[0]
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= min_customers)
+    often = bought.join(buyers, "product_id", "left_semi")
+    parts = often.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / products_per_task).alias("parts"))
+    often = often.join(parts, "customer_id")
+    left = often.select("customer_id", F.col("product_id").alias("product_id_a"),
+                        F.pmod(F.xxhash64("product_id"), "parts").alias("part"))
+    right = often.select("customer_id", F.col("product_id").alias("product_id_b"),
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    pairs = left.join(right, ["customer_id", "part"]).where("product_id_a < product_id_b").groupBy(
+        "product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("customers_both")).where(
+        F.col("customers_both") >= min_customers)
+    for side in "ab":
+        pairs = pairs.join(buyers.toDF(f"product_id_{side}", f"customers_{side}"), f"product_id_{side}")
+    lift = F.col("customers_both") * customers / (F.col("customers_a") * F.col("customers_b"))
+    return pairs.select("product_id_a", "product_id_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))

@@ -214,6 +214,10 @@ class Warehouse:
     def write_rows(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
+    def batch_rows(self, name: str, ddl: str, batch_id: int) -> DataFrame:
+        """What one batch wrote to a table, however many batches there are."""
+        return self.spark.read.schema(ddl).parquet(f"{self.path(name)}/batch_id={batch_id}")
+
     def read_rows(self, name: str, ddl: str, below: int | None = None) -> DataFrame | None:
         """Rows of committed batches (below ``below``) of a table written
         with ``write_rows``, with ``batch_id``; None when none exist yet."""

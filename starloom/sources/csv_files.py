@@ -3,7 +3,8 @@
 Files are read with Spark's CSV reader in multi-line mode (quoted commas,
 quotes and newlines stay inside a cell), so each file is read whole by one
 task in file order. The first row of every file is its header, which tells
-where the file has each column. Cells stay text, exactly as written.
+where the file has each column. Cells stay text, exactly as written: an empty cell
+is '', while one that is cut off the end of a short record is NULL.
 """
 
 from __future__ import annotations
@@ -16,6 +17,19 @@ from starloom.session import materialize
 from starloom.sources.landed import NoMatchingFiles
 from starloom.spec import DEFAULT_FILE_GLOB, SALE_COLUMNS
 
+_RECORD = "_record"
+#: A quoted cell with what divides it from the cell before.
+_QUOTED = r'(^[\r\n]*|,)"[^"]*+(?:""[^"]*+)*+"'
+
+
+def _cell_count(width: int) -> F.Column:
+    """How many cells a record has. The reader gives NULL for empty and for missing
+    cells alike, but keeps the text of every record that is not ``width`` cells long."""
+    bare = F.regexp_replace(_RECORD, _QUOTED, "$1")
+    commas = F.length(bare) - F.length(F.replace(bare, F.lit(",")))
+    return F.coalesce(commas + 1, F.lit(width))
+
+
 def plain_file_name(path_col: F.Column) -> F.Column:
     """Base name of a file path as written (the path is URL-encoded)."""
     base = F.regexp_extract(path_col, r"([^/]*)$", 1)
@@ -41,12 +55,13 @@ def read_landed_csv(spark: SparkSession, folder: str, work_path: str,
     file's header is NULL on its rows. Fails when no file matches."""
     width = _widest_header(spark, folder, glob)
     cells = [f"_c{i}" for i in range(width)]
-    raw = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in cells]))
-           .options(header=False, multiLine=True, escape='"', quote='"', mode="PERMISSIVE",
+    raw = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*cells, _RECORD]]))
+           .options(header=False, multiLine=True, escape='"', quote='"', mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD,
                     pathGlobFilter=glob, encoding="UTF-8", maxColumns=max(width, 20480))
            .csv(folder)
            .select(plain_file_name(F.col("_metadata.file_path")).alias("source_file"),
-                   F.monotonically_increasing_id().alias("_rid"), F.array(*cells).alias("_cells")))
+                   F.monotonically_increasing_id().alias("_rid"), F.array(*cells).alias("_cells"),
+                   _cell_count(width).alias("_count")))
     raw = materialize(raw, f"{work_path}/raw")
     names = F.transform(F.col("_first._cells"), lambda c: F.regexp_replace(c, "^\ufeff", ""))
     # Where each file has each column: 0 when its header lacks it
@@ -55,4 +70,5 @@ def read_landed_csv(spark: SparkSession, folder: str, work_path: str,
         *[F.coalesce(F.array_position(names, c), F.lit(0)).cast("int").alias(f"_at_{c}") for c in columns])
     return raw.join(headers, "source_file").where(F.col("_rid") > F.col("_start")).select(
         "source_file", (F.col("_rid") - F.col("_start")).alias("line_no"),
-        *[F.when(F.col(f"_at_{c}") > 0, F.get("_cells", F.col(f"_at_{c}") - 1)).alias(c) for c in columns])
+        *[F.when(F.col(f"_at_{c}").between(1, F.col("_count")), F.coalesce(F.get("_cells", F.col(f"_at_{c}") - 1), F.lit("")))
+          .alias(c) for c in columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("value", T.StringType()),
 ])
+#: A topic whose sender numbers the messages: seq is the message's own number.
+NUMBERED_SCHEMA = T.StructType([*MESSAGE_SCHEMA, T.StructField("seq", T.LongType())])
 
 _CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
@@ -25,11 +29,12 @@ _BARE_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
                 r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]])')
 
 
-def table_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                         schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Messages landed as Parquet, read as a stream from the first file (the
     file source's checkpoint records which were read). ``path`` is a folder, or
     a pattern that fits folders of part files or single files."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -93,16 +98,16 @@ def decode(messages: DataFrame) -> DataFrame:
     return d.select(*keep, "ok", *fields)
 
 
-def stage_messages(decoded: DataFrame) -> DataFrame:
+def stage_messages(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decoded messages as staged records (no missing-value tokens apply).
 
     Needs ``seq`` on each message. An undecodable message is rejected with
     that single reason; a message without ``_event_id`` cannot become a fact
-    and is rejected too.
+    and is rejected too. ``keep`` names further columns to carry along.
     """
     records = decoded.select(
         "seq", F.col("_source_file").alias("source_file"), F.lit(None).cast("bigint").alias("line_no"),
-        F.col("_event_id").alias("event_id"), "ok", *SALE_COLUMNS,
+        F.col("_event_id").alias("event_id"), "ok", *SALE_COLUMNS, *keep,
     )
     staged = stage(records, {"_event_id missing": F.col("ok") & F.col("event_id").isNull()})
     reason = F.when(~F.col("ok"), F.lit("undecodable message")).otherwise(F.col("reject_reason"))
