@@ -486,3 +486,37 @@ STREAM_STAR_CTES = _star(MESSAGE_CTES.rstrip() + f""", valid AS (
   SELECT *, {_hash([*PRODUCT_KEY_FIELDS, 'CAST(supplier_id AS VARCHAR)'])} AS product_key
   FROM (SELECT *, min(seq) OVER (PARTITION BY supplier_key) AS supplier_id FROM valid)
 )""")
+
+# The same for a topic whose messages carry their own seq.
+NUMBERED_STAR_CTES = STREAM_STAR_CTES.replace("msg_offset + 1 AS seq", "seq").replace(
+    "FROM sale_messages", "FROM (SELECT DISTINCT * FROM sale_topic_messages)")
+
+ORACLE.update({
+    "stream_receipt_ledger": STREAM_STAR_CTES + """SELECT CAST(received_at AS DATE) AS receive_date, count(*) AS messages,
+  count(*) FILTER (WHERE NOT ok) AS undecodable, count(*) FILTER (WHERE ok AND reject_reason IS NOT NULL) AS invalid,
+  count(f.fact_id) AS facts_added, count(*) FILTER (WHERE reject_reason IS NULL AND f.fact_id IS NULL) AS repeats,
+  count(c.customer_id) AS new_customers, count(p.product_id) AS new_products
+FROM mjudged j LEFT JOIN fact_sales f ON f.fact_id = j.seq LEFT JOIN dim_customer c ON c.customer_id = j.seq
+LEFT JOIN dim_product p ON p.product_id = j.seq GROUP BY 1""",
+    "products_bought_together": STAR_CTES + """, bought AS (
+  SELECT DISTINCT customer_id, product_id FROM fact_sales
+), buyers AS (
+  SELECT product_id, count(*) AS n FROM bought GROUP BY 1
+), pairs AS (
+  SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS customers_both
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
+  GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT product_id_a, product_id_b, customers_both, a.n AS customers_a, b.n AS customers_b,
+  customers_both * (SELECT count(DISTINCT customer_id) FROM fact_sales) / (a.n * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product_id = product_id_a JOIN buyers b ON b.product_id = product_id_b""",
+    "landed_file_withdrawal": STAR_CTES + f""", gone AS (
+  SELECT file_name FROM source_files WHERE {_GLOB.replace('source_file', 'file_name')}
+  ORDER BY landed_at DESC, file_name DESC LIMIT 1
+), others AS (
+  SELECT customer_email, row_number() OVER (PARTITION BY customer_email ORDER BY seq DESC) AS rn, {_CUSTOMER_ATTRS}
+  FROM keyed WHERE source_file <> (SELECT file_name FROM gone)
+)
+SELECT d.customer_id, o.* EXCLUDE (rn), d.created_at
+FROM others o JOIN dim_customer d USING (customer_email) WHERE rn = 1""",
+})

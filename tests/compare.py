@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ["sale_rows", "sale_messages", "source_files"]
+INPUT_TABLES = ["sale_rows", "sale_messages", "source_files", "sale_topic_messages"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

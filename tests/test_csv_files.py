@@ -35,11 +35,10 @@ def test_round_trip_with_shuffled_and_short_headers(spark, data_dir, scratch, tm
             header.remove("pet_category")
         write_csv(os.path.join(folder, name), header, rows, bom=(n % 2 == 1))
         for i, r in enumerate(rows, start=1):
-            expected.append((name, i, *[(r[c] if c in header else None) or None for c in SALE_COLUMNS]))
+            expected.append((name, i, *[(r[c] or "") if c in header else None for c in SALE_COLUMNS]))
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("not a sales file\n")
     got = read_landed_csv(spark, folder, scratch, glob="*.csv")
     got_rows = sorted(tuple(r) for r in got.select("source_file", "line_no", *SALE_COLUMNS).collect())
-    # Empty cells read back as NULL, the same as the missing-value rule does.
-    norm = sorted(tuple(None if v == "" else v for v in r) for r in expected)
-    assert got_rows == norm
+    # Both sort by file and line; a column that the header lacks is NULL.
+    assert got_rows == sorted(expected)
