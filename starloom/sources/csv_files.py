@@ -57,18 +57,26 @@ def read_landed_csv(spark: SparkSession, folder: str, work_path: str,
     cells = [f"_c{i}" for i in range(width)]
     raw = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*cells, _RECORD]]))
            .options(header=False, multiLine=True, escape='"', quote='"', mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD,
+                    lineSep="\n",  # named, so that line breaks inside quotes stay as they are
                     pathGlobFilter=glob, encoding="UTF-8", maxColumns=max(width, 20480))
-           .csv(folder)
+           .csv(folder).withColumn("_count", _cell_count(width))
+           .where(~((F.col("_count") == 1) & F.col("_c0").eqNullSafe("\r")))  # an empty line that ends in CR LF
            .select(plain_file_name(F.col("_metadata.file_path")).alias("source_file"),
-                   F.monotonically_increasing_id().alias("_rid"), F.array(*cells).alias("_cells"),
-                   _cell_count(width).alias("_count")))
+                   F.monotonically_increasing_id().alias("_rid"), F.array(*cells).alias("_cells"), "_count"))
     raw = materialize(raw, f"{work_path}/raw")
-    names = F.transform(F.col("_first._cells"), lambda c: F.regexp_replace(c, "^\ufeff", ""))
+    names = F.transform(F.col("_first._cells"), lambda c: F.regexp_replace(c, r"^\ufeff|\r\z", ""))
     # Where each file has each column: 0 when its header lacks it
     headers = raw.groupBy("source_file").agg(F.min_by(F.struct("_rid", "_cells"), "_rid").alias("_first")).select(
         "source_file", F.col("_first._rid").alias("_start"),
         *[F.coalesce(F.array_position(names, c), F.lit(0)).cast("int").alias(f"_at_{c}") for c in columns])
+
+    def cell(column: str) -> F.Column:
+        at = F.col(f"_at_{column}")
+        text = F.coalesce(F.get("_cells", at - 1), F.lit(""))
+        # The CR of a line that ends in CR LF stays with the last cell
+        text = F.when(at == F.col("_count"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
+        return F.when(at.between(1, F.col("_count")), text)
+
     return raw.join(headers, "source_file").where(F.col("_rid") > F.col("_start")).select(
         "source_file", (F.col("_rid") - F.col("_start")).alias("line_no"),
-        *[F.when(F.col(f"_at_{c}").between(1, F.col("_count")), F.coalesce(F.get("_cells", F.col(f"_at_{c}") - 1), F.lit("")))
-          .alias(c) for c in columns])
+        *[cell(c).alias(c) for c in columns])
