@@ -1,12 +1,14 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is a set of runs of five words, weighted by how often it has them.
+A document is a set of runs of five words. It gets one signature of the plain set
+and, if it has some runs more than once, another that weights them by how often.
 Each run sends a Poisson stream of arrivals, faster with its weight, to random
 slots of the signature; the first to arrive keeps a slot. A run stops as soon as
 its next arrival comes after every slot's holder, so most runs are done after one
 or two arrivals. Two signatures agree in a slot with the probability Jaccard
-similarity of the weighted sets. Equal bands of slots give candidates, which exact
-Jaccard similarity of the sets confirms.
+similarity of the weighted sets, which for plain sets is their Jaccard similarity.
+Equal bands of slots give candidates, which exact Jaccard similarity of the sets
+confirms; a line that one copy repeats many times doesn't hide it.
 """
 
 from __future__ import annotations
@@ -61,13 +63,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, sl
             some = np.diff(first) > 0
             same = np.where(some, hash_runs(hashes, first[:-1], first[1:]), byte_runs(data, at))
             found, doc, times = shingles(hashes, first, width)
-            signature = prob_min_hash(found, doc, 1 + np.log(times), n, slots)
-            band = np.arange(bands)
-            flat = signature[:, :bands * rows].reshape(-1)
-            starts = (np.arange(n)[:, None] * bands * rows + band * rows).reshape(-1)
-            keys = mix(hash_runs(flat, starts, starts + rows).reshape(n, bands) + band.astype(np.uint64) * _STEP)[some]
+            plain = prob_min_hash(found, doc, np.ones(len(doc)), n, slots)
+            repeats = np.unique(doc[times > 1])  # for the others both signatures are equal
+            own = np.isin(doc, repeats)
+            weighted = prob_min_hash(found[own], np.searchsorted(repeats, doc[own]), 1 + np.log(times[own]), len(repeats), slots)
+            row = np.concatenate((np.flatnonzero(some), repeats))
+            order = np.argsort(row, kind="stable")
+            flat = np.concatenate((plain[some], weighted))[order, :bands * rows].reshape(-1)
+            starts = np.arange(0, len(flat), rows)
+            keys = mix(hash_runs(flat, starts, starts + rows).reshape(-1, bands) + np.arange(bands, dtype=np.uint64) * _STEP)
             return [pa.array(same.view(np.int64), pa.int64(), mask=batch.column(0).is_null().to_numpy(zero_copy_only=False)),
-                    split_rows(keys.reshape(-1).view(np.int64), np.repeat(np.flatnonzero(some), bands), n, pa.int64()),
+                    split_rows(keys.reshape(-1).view(np.int64), np.repeat(row[order], bands), n, pa.int64()),
                     split_rows((found >> np.uint64(32)).astype(np.uint32).view(np.int32), doc, n, pa.int32())]
         return sign
 

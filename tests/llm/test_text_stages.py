@@ -84,6 +84,16 @@ def test_near_copies_share_a_class(docs):
     assert near_documents.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_a_line_repeated_many_times_does_not_hide_a_near_copy(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(0, 24, 2):
+        text = " ".join(words(rnd, 154))
+        rows += [(i, text), (i + 1, text + ("\n" + " ".join(words(rnd, 33))) * 20)]
+    got = near_documents.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_shared_passages_are_found_and_the_first_stays(docs):
     rows = repeated_passages.repeated_passages(docs.where("doc_id >= 10")).collect()
     assert sorted((r.doc_id, r.paragraph, r.removed) for r in rows) == [(10, 1, False), (11, 1, True), (12, 1, True)]
