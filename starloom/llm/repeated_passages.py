@@ -4,6 +4,12 @@ Every paragraph (line) with enough words gets a MinHash signature. Bands of it,
 tuned for high recall, bring similar paragraphs together; exact Jaccard similarity
 of their five-word runs decides, and linked paragraphs form one class, of which
 the first occurrence stays.
+
+Passages that cross line breaks or are only part of a line are found word by word:
+every run of enough words that another document has too, whatever its lines. The
+smallest hash of a few words in such a run is the same in both documents, so only
+runs around hashes that several documents share are compared. Neighbouring runs
+that the same documents have are one passage.
 """
 
 from __future__ import annotations
@@ -12,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.similar_sets import similar_classes, tune_bands
-from starloom.llm.text_batches import hash_runs, mix, shingles, slices, split_rows, text_bytes, words
+from starloom.llm.similar_sets import similar_classes, small, tune_bands
+from starloom.llm.text_batches import WORD_BYTES, hash_runs, mix, shingles, slices, split_rows, text_bytes, word_edges, words
 from starloom.session import materialize, new_run_dir
 
 SCHEMA = ("doc_id long, paragraph int, start long, end long, n_words long, "
@@ -58,15 +64,94 @@ def paragraph_rows(batch: pa.RecordBatch, min_words: int, bands: int, rows: int,
         names=["doc_id", "paragraph", "start", "end", "n_words", "same", "keys", "shingles"])
 
 
+def _runs(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Each run of ``size`` words within a text: its hash, its text, its first word
+    (counted over all texts) and the smallest hash of eight words in it."""
+    hashes, first = words(data, at)
+    count = np.maximum(np.diff(first) - size + 1, 0)
+    doc = np.repeat(np.arange(len(count)), count)
+    start = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count) + first[:-1][doc]
+    few = min(8, size)
+    begin = np.arange(max(len(hashes) - few + 1, 0))
+    least, wide = hash_runs(hashes, begin, begin + few), 1
+    while wide < size - few + 1:
+        step = min(wide, size - few + 1 - wide)
+        least, wide = np.minimum(least[:-step], least[step:]), wide + step
+    return hash_runs(hashes, start, start + size), doc, start, least[start]
+
+
+def shared_runs(texts: DataFrame, size: int) -> DataFrame:
+    """The longest passages made of runs of ``size`` words that several documents
+    have, with the columns of ``repeated_passages``. Passages overlap where the
+    documents that share the words change."""
+    work = new_run_dir(texts.sparkSession, "runs")
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                _, doc, _, least = _runs(*text_bytes(part.column(1)), size)
+                new = np.ones(len(doc), bool)
+                new[1:] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(doc[new])), pa.array(least[new].view(np.int64))],
+                                                 names=["doc_id", "anchor"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                data, at = text_bytes(part.column(1))
+                run, doc, start, least = _runs(data, at, size)
+                near = np.isin(least, part.column(2).flatten().to_numpy().view(np.uint64))
+                run, doc, start = run[near], doc[near], start[near]
+                begins, ends = word_edges(WORD_BYTES[data], at)
+                chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+                lines = np.concatenate(([0], np.cumsum(data == 10)))
+                begin, end, text = begins[start], ends[start + size - 1], at[doc]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(doc)), part.column(3).take(pa.array(doc)), pa.array(run.view(np.int64)),
+                    pa.array(start - np.searchsorted(begins, text)), pa.array(lines[begin] - lines[text], pa.int32()),
+                    pa.array(chars[begin] - chars[text]), pa.array(chars[end] - chars[text])],
+                    names=["doc_id", "row", "run", "at", "paragraph", "start", "end"])
+
+    found = materialize(texts.mapInArrow(anchors, "doc_id long, anchor long"), f"{work}/anchors")
+    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    marks = found.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    near = texts.join(marks, "doc_id").select("doc_id", "text", "anchors", F.monotonically_increasing_id().alias("row"))
+    runs = materialize(near.mapInArrow(cut, "doc_id long, row long, run long, at long, paragraph int, start long, end long"), f"{work}/runs")
+
+    place = F.struct("doc_id", "at")
+    repeated = runs.groupBy("run").agg(
+        F.min(place).alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("occurrences"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("docs")).where("first.doc_id < last")
+    order = Window.partitionBy("row").orderBy("at")
+    # Only what tells passages apart is moved; their places are looked up at both ends
+    hits = runs.select("doc_id", "row", "run", "at").join(repeated, "run").select(
+        "row", "at", "docs", "occurrences", (place != F.col("first")).alias("removed"))
+    told = F.struct("docs", "occurrences", "removed", (F.col("at") - F.row_number().over(order)).alias("gap"))
+    hits = hits.withColumn("told", told)
+    new = F.coalesce(F.col("told") != F.lag("told").over(order), F.lit(True))
+    passages = hits.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order)).groupBy("row", "passage").agg(
+        F.min("occurrences").alias("occurrences"), F.min("removed").alias("removed"), F.array(F.min("at"), F.max("at")).alias("ends"))
+    ends = materialize(passages.withColumn("at", F.explode("ends")).drop("ends"), f"{work}/ends")
+    return runs.join(small(ends), ["row", "at"]).groupBy("row", "passage").agg(
+        F.min("doc_id").alias("doc_id"), F.min("paragraph").alias("paragraph"), F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("at") - F.min("at") + size).alias("n_words"), F.min_by("run", "at").alias("run"),
+        F.min("occurrences").alias("occurrences"), F.min("removed").alias("removed")).select(
+        "doc_id", "paragraph", "start", "end", "n_words", F.xxhash64("run", "n_words").alias("class_id"), "occurrences", "removed")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 40, similarity: float = 0.8, hashes: int = 64,
                       recall: float = 0.995) -> DataFrame:
     """One row for each occurrence of a passage that several documents have:
-    doc_id, paragraph (its line number from 0), start and end in code points,
-    n_words, class_id, occurrences (of the whole class), and
+    doc_id, paragraph (the number of its first line, from 0), start and end in code
+    points, n_words, class_id, occurrences (of the whole class), and
     ``removed``, false only for the class's first occurrence by doc_id and position.
 
-    Lines of fewer than ``min_words`` words are left alone, as is a line that only
-    one document repeats. NULL or empty texts have no passages; rows with a NULL
+    A passage is a line that is similar in several documents, or any words that are
+    the same in several, across lines or inside one. The latter are left out where
+    whole lines say the same of all their occurrences. An edited copy that no single
+    line holds is found as far as ``min_words`` words in a row are the same. Passages
+    of fewer than ``min_words`` words are left alone, as are those that only one
+    document repeats. NULL or empty texts have no passages; rows with a NULL
     doc_id are left out. Rows that repeat a doc_id count as one document. Only
     doc_id and text are read.
     """
@@ -87,5 +172,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, similarity: float =
     repeated = classes.groupBy("class_id").agg(
         F.min(place).alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("occurrences")).where(
         "first.doc_id < last")
-    return classes.join(repeated, "class_id").select(
-        "doc_id", "paragraph", "start", "end", "n_words", "class_id", "occurrences", (place != F.col("first")).alias("removed"))
+    lines = materialize(classes.join(repeated, "class_id").select(
+        "doc_id", "paragraph", "start", "end", "n_words", "class_id", "occurrences", (place != F.col("first")).alias("removed")),
+        new_run_dir(docs.sparkSession, "lines"))
+    runs = materialize(shared_runs(texts, min_words), new_run_dir(docs.sparkSession, "passages"))
+    line, run = lines.alias("line"), runs.alias("run")
+    inside = ((F.col("run.doc_id") == F.col("line.doc_id")) & (F.col("run.start") >= F.col("line.start"))
+              & (F.col("run.end") <= F.col("line.end")) & (F.col("run.removed") == F.col("line.removed")))
+    more = run.join(line, inside, "left_anti").select("class_id").distinct()
+    return lines.unionByName(runs.join(more, "class_id", "left_semi"))

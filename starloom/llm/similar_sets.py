@@ -65,7 +65,7 @@ def _compare_blocks(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
 
 
-def _small(table: DataFrame) -> DataFrame:
+def small(table: DataFrame) -> DataFrame:
     """A stored table of ids or keys, to be broadcast as long as its size allows."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
@@ -82,10 +82,10 @@ def similar_classes(items: DataFrame, similarity: float = 0.8) -> DataFrame:
     members = items.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("size"))
     shared = materialize(shared.where("low < high").select("key", "size"), f"{work}/keys")
-    members = materialize(members.join(_small(shared), "key").distinct(), f"{work}/members")
+    members = materialize(members.join(small(shared), "key").distinct(), f"{work}/members")
     near = materialize(members.groupBy("id").agg(F.sum("size").alias("near")), f"{work}/near")
     # The wide sets are read once; only those of candidates are moved
-    sets = materialize(items.select("id", "shingles").join(_small(near.select("id")), "id").groupBy("id").agg(
+    sets = materialize(items.select("id", "shingles").join(small(near.select("id")), "id").groupBy("id").agg(
         F.first("shingles").alias("shingles")), f"{work}/sets")
     order = Window.partitionBy("key").orderBy(F.desc("near"), "id")
     members = materialize(members.join(near, "id").select("key", "id", F.row_number().over(order).alias("rank")), f"{work}/ranks")

@@ -102,12 +102,10 @@ def slices(batch: pa.RecordBatch, text: int, limit: int = SLICE_BYTES) -> Iterat
         start = end
 
 
-def words(data: np.ndarray, at: np.ndarray, kinds: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of each word, and the number of the first word of each
-    text, with the number of words at last."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    seen = kinds[data]
+def word_edges(seen: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in bytes that are 0 between words."""
+    if not len(seen):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = seen != 0
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -115,7 +113,14 @@ def words(data: np.ndarray, at: np.ndarray, kinds: np.ndarray = WORD_BYTES) -> t
     full = np.flatnonzero(np.diff(at))  # a word ends with its text
     first[at[full]] = inside[at[full]]
     last[at[full + 1] - 1] = inside[at[full + 1] - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, at: np.ndarray, kinds: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of each word, and the number of the first word of each
+    text, with the number of words at last."""
+    seen = kinds[data]
+    starts, ends = word_edges(seen, at)
     return hash_runs(_BYTE_CODES[seen], starts, ends), np.searchsorted(starts, at)
 
 

@@ -102,6 +102,23 @@ def test_shared_passages_are_found_and_the_first_stays(docs):
     assert repeated_passages.repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_passages_are_found_across_short_lines_and_inside_long_ones(spark):
+    rnd = random.Random(7)
+    across, inside = words(rnd, 50), words(rnd, 40)
+
+    def between(passage, mark, before, after):
+        return " ".join(words(rnd, before)) + "é " + mark.join(passage) + " " + " ".join(words(rnd, after))
+
+    rows = [(1, between(across, "\n", 9, 90)), (2, "x\n" + between(across, " ", 200, 7)), (3, between(inside, " ", 150, 150)),
+            (4, between(inside, " ", 300, 0)), (5, between(inside[1:], " ", 60, 60)), (6, None)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.n_words, r.occurrences, r.removed) for r in got) == [
+        (1, 0, 50, 2, False), (2, 1, 50, 2, True), (3, 0, 40, 2, False), (4, 0, 40, 2, True)]
+    texts = dict(rows)
+    assert all(texts[r.doc_id][r.start:r.end].split() == (across if r.doc_id < 3 else inside) for r in got)
+    assert len({r.class_id for r in got}) == 2
+
+
 def test_base_score_is_exact_and_the_model_learns(spark, docs):
     rnd = random.Random(2)
     known = words(rnd, 50)
