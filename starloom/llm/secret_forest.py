@@ -1,6 +1,8 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-Any long run of letters, digits and key characters is a candidate. Its length, how
+Any long run of letters, digits and key characters is a candidate, and so is any value
+that is assigned to a word like password or token, however short it is and whatever
+characters it has. Its length, how
 often it changes between kinds of characters, how much of it common words cover,
 whether it stands in a path or address, and the words beside it are the features of
 a random forest, which is trained from labelled findings.
@@ -15,7 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+_NAME = r"(?:key|token|secret|passw(?:or)?d|pwd|auth|credential)"
+#: What stands before a value that is assigned to a credential word, up to a quote.
+_ASSIGNED = r"(?i:" + _NAME + r")[\w\-]{0,20}[\"'`]?[ \t]{0,3}[=:]{1,2}[ \t]{0,3}"
+#: A quoted value goes up to its closing quote; another one up to a blank, without the marks that close a sentence or bracket.
+_VALUES = [f"(?<={q})(?<={_ASSIGNED}{q})[^{q}\\n]+(?={q})" for q in "\"'`"] + [
+    r"(?<=[=: \t])(?<=[=:][ \t]{0,3})(?<=" + _ASSIGNED + r")[^\s\"'`=:]\S*?(?=[.,;)\]}>\"'`]*(?:\s|$))"]
+CANDIDATE = "|".join([*_VALUES, r"[A-Za-z0-9+/_\-]{16,}={0,2}"])
 #: Characters kept on either side of a candidate.
 CONTEXT = 40
 #: Frequent words and word endings; random keys hold few of them.
@@ -30,13 +38,16 @@ def candidates(docs: DataFrame) -> DataFrame:
     NULL and empty texts have none; repeated rows each give theirs. Only doc_id and
     text are read.
     """
-    gap = F.split("text", CANDIDATE)  # one piece more than there are candidates
+    gap = F.split("text", CANDIDATE, -1)  # one piece more than there are candidates
     found = docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.monotonically_increasing_id().alias("row"), gap.alias("gaps"),
         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"))
+    # A long name may be a candidate itself, and still stands before its value
+    led = F.zip_with(F.concat(F.array(F.lit("")), "values"), "gaps", lambda v, g: F.struct(
+        F.length(g).alias("gap"), F.right(F.concat(v, g), F.lit(CONTEXT)).alias("before")))
     pieces = F.zip_with(
-        F.zip_with("values", F.slice("gaps", F.lit(1), F.size("values")),
-                   lambda v, g: F.struct(v.alias("value"), F.length(g).alias("gap"), F.right(g, F.lit(CONTEXT)).alias("before"))),
+        F.zip_with("values", F.slice(led, F.lit(1), F.size("values")),
+                   lambda v, g: F.struct(v.alias("value"), g["gap"].alias("gap"), g["before"].alias("before"))),
         F.slice("gaps", F.lit(2), F.size("values")),
         lambda p, g: F.struct(p["value"].alias("value"), p["gap"].alias("gap"), p["before"].alias("before"),
                               F.left(g, F.lit(CONTEXT)).alias("after")))

@@ -169,6 +169,20 @@ def test_forest_keeps_credentials_and_drops_long_words(spark, docs):
     assert secret_forest.candidates(docs.where("doc_id < 25")).isEmpty()
 
 
+def test_any_value_of_a_credential_word_is_a_candidate(spark):
+    """The credentials are made up here."""
+    cases = [("password=hunter2024", "hunter2024"), ("so pwd: S3cure!pass#9, then", "S3cure!pass#9"),
+             ("token=abcdefghijklmnop.qrstuv.wxyz.", "abcdefghijklmnop.qrstuv.wxyz"), ('"secret": "two words; é"', "two words; é"),
+             ("MY_SERVICE_ACCESS_KEY=x1", "x1"), ("DB_PASSWORD='a\"b'", 'a"b')]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = secret_forest.with_features(secret_forest.candidates(table)).collect()
+    assert all(cases[r.doc_id][0][r.start:r.start + len(r.value)] == r.value for r in got)
+    for i, (_, value) in enumerate(cases):
+        assert [r.f_assigned for r in got if r.doc_id == i and r.value == value] == [1.0]
+    plain = spark.createDataFrame([(1, "The key is lost: a token of love, = or : alone")], "doc_id long, text string")
+    assert secret_forest.candidates(plain).isEmpty()
+
+
 def test_best_branch_of_a_reply_tree_reads_back_exactly(spark):
     rows = [(1, 1, None, "user", "<s>hi[INST] <\\|x|>", 0.0), (1, 2, 1, "assistant", "worse", 0.1), (1, 3, 1, "assistant", "</s>\n\\</s>", 0.9),
             (1, 4, 3, "user", None, None), (1, 5, 4, "assistant", "<<SYS>>日本<|", 0.9), (2, 1, 9, None, "alone", None)]
