@@ -13,6 +13,7 @@ from starloom.llm import (
     near_documents,
     near_vectors,
     poisson_mix,
+    repeated_lines,
     repeated_passages,
     secret_forest,
     shard_tree,
@@ -108,3 +109,10 @@ def secret_findings(found: DataFrame, labelled: DataFrame) -> DataFrame:
     The value itself is replaced by its SHA-256, so the report can be passed on."""
     forest = secret_forest.fit_forest(labelled)
     return secret_forest.secrets(found, forest).withColumn("value", F.sha2("value", 256))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has, how many of them go because many documents
+    repeat them, and the SHA-256 of the text that is left."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
