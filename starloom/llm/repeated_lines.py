@@ -133,5 +133,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     # The lambda's variable holds the lines, so a text is split only once
     rest = F.when(F.col("dropped").isNull(), F.coalesce("doc.text", F.lit(""))).otherwise(
         F.transform(F.array("lines"), without)[0])
-    return found.select("doc.*", F.size("lines").cast("long").alias("n_lines"),
-                        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), rest.alias("kept_text"))
+    return found.select("doc", F.size("lines").cast("long").alias("n_lines"),
+                        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), rest.alias("kept_text")).select("doc.*", "n_lines", "n_dropped", "kept_text")
