@@ -3,6 +3,8 @@ applies one operator with production parameters and returns the full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from starloom.llm import (
     repeated_passages,
     secret_forest,
     shard_tree,
+    token_alignment,
     toxicity,
 )
 from starloom.session import materialize, new_run_dir
@@ -116,3 +119,14 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     repeat them, and the SHA-256 of the text that is left."""
     kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut each document, and how far its
+    links between the two are those that the whole corpus has most often. The vocabulary
+    files are in the folder ``vocabularies``, or else in the one that TOKENIZER_DIR names."""
+    files = [os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), new_run_dir(spark, "aligned"))
+    return token_alignment.link_totals(stored)
