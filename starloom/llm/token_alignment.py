@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -77,6 +78,17 @@ def overlaps(a_start: np.ndarray, a_end: np.ndarray, b_start: np.ndarray, b_end:
     return a, np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + low[a]
 
 
+def _by_links(batches: Iterator[pa.RecordBatch], limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows that have about ``limit`` links; ``links`` is the last column."""
+    for batch in batches:
+        at = np.concatenate([[0], np.cumsum(batch.column(-1).value_lengths().to_numpy())])
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(at, at[start] + limit, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _written(ids: int) -> np.ndarray:
     """Each id in digits with a comma, bar, semicolon or nothing after it; NUL fills the rest."""
     return np.array([f"{i}{mark}".encode() for mark in (",", "|", ";", "") for i in range(ids)])
@@ -109,7 +121,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             for side, size in zip(found, sizes):
                 kept = [x if s else [] for x, s in zip(side, same)]
                 counts.append(np.array([len(x) for x in kept]))
-                ids.append(np.fromiter((i for x in kept for i in x), np.int64, int(counts[-1].sum())))
+                ids.append(np.fromiter(chain.from_iterable(kept), np.int64, int(counts[-1].sum())))
                 ends.append(np.cumsum(size[ids[-1]]))
                 starts.append(ends[-1] - size[ids[-1]])
             a, b = overlaps(starts[0], ends[0], starts[1], ends[1])
@@ -137,7 +149,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """(link, count, best) over all rows: how often two ids are linked, and whether no other
     id of A is linked more often with this id of B."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_links(batches):
             link, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n)], names=["link", "count"])
 
@@ -161,7 +173,7 @@ def link_totals(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, count, best = held.value
-        for batch in batches:
+        for batch in _by_links(batches):
             links = batch.column(2)
             n = links.value_lengths().to_numpy()
             row, own = np.repeat(np.arange(len(n)), n), links.flatten().to_numpy()
