@@ -1,12 +1,15 @@
 """Topics with several partitions, and the fields that events carry."""
 
 import json
+import random
+
+import pytest
 
 from helpers import messages
 from starloom.plans.storage import Warehouse
 from starloom.sources.drift import EXPECTED, event_field_types
 from starloom.sources.messages import NUMBERED_SCHEMA, table_message_stream
-from starloom.streaming.partitions import load_waiting, start_partitioned_load
+from starloom.streaming.partitions import complete_upto, load_waiting, start_partitioned_load
 
 
 def event(seq, **fields):
@@ -15,20 +18,46 @@ def event(seq, **fields):
                        "sale_date": "1/2/2021", "_source_file": "f", "_event_id": f"f:{seq // 2}"} | fields)
 
 
-def test_partitions_read_at_different_speeds_give_the_star_of_one_partition(spark, scratch):
-    # Partition 0 is far ahead at first, and a message is read twice
-    readings = [[(1, 0), (4, 0), (9, 0), (2, 1)], [(3, 1), (4, 0), (5, 1)], [(10, 0), (6, 1), (7, 1), (8, 1)]]
-    stars = []
-    for name, parts in [("one", [[(seq, 0) for seq in range(1, 11)]]), ("two", readings)]:
-        wh = Warehouse(spark, f"{scratch}/{name}")
-        for part in parts:
-            rows = [(seq, partition, None, event(seq), seq) for seq, partition in part]
-            spark.createDataFrame(rows, NUMBERED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}-topic")
-            stream = table_message_stream(spark, f"{scratch}/{name}-topic", schema=NUMBERED_SCHEMA)
-            start_partitioned_load(stream, wh).awaitTermination()
+def load_parts(spark, folder, parts, finish=True):
+    """Load made-up readings (seq, partition), one micro-batch for each list."""
+    wh = Warehouse(spark, f"{folder}/star")
+    for part in parts:
+        rows = [(seq, partition, None, event(seq), seq) for seq, partition in part]
+        spark.createDataFrame(rows, NUMBERED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        start_partitioned_load(table_message_stream(spark, f"{folder}/topic", schema=NUMBERED_SCHEMA), wh).awaitTermination()
+    if finish:
         load_waiting(wh)
-        stars.append({t: sorted(map(str, wh.current(t).drop("created_at").collect())) for t in ["fact_sales", "dim_customer"]})
-    assert stars[0] == stars[1] and len(stars[0]["fact_sales"]) == 6
+    return wh
+
+
+def content(wh):
+    return {t: sorted(map(str, wh.current(t).drop("created_at").collect())) for t in ["fact_sales", "dim_customer"]}
+
+
+def test_messages_in_any_order_give_the_star_of_one_partition(spark, scratch):
+    numbers = list(range(1, 41))
+    random.Random(4).shuffle(numbers)
+    readings = [[(seq, seq % 3) for seq in numbers[at:at + 8]] for at in range(0, 40, 8)]
+    readings[3].append(readings[0][0])  # read again
+    one = content(load_parts(spark, f"{scratch}/one", [[(seq, 0) for seq in sorted(numbers)]]))
+    # All seqs came, so nothing is left waiting
+    assert content(load_parts(spark, f"{scratch}/mixed", readings, finish=False)) == one and len(one["fact_sales"]) == 21
+
+
+def test_a_missing_message_holds_back_later_ones_and_is_never_lost(spark, scratch):
+    wh = load_parts(spark, scratch, [[(1, 0), (2, 0), (4, 0)], [(5, 1)]], finish=False)
+    assert wh.batches()[-1].max_seq == 2
+    load_waiting(wh)
+    assert wh.batches()[-1].max_seq == 5
+    load_parts(spark, scratch, [[(4, 0), (6, 0)]], finish=False)  # 4 is read again; 6 waits for 3
+    with pytest.raises(Exception, match="seq 3 comes after"):
+        load_parts(spark, scratch, [[(3, 1)]], finish=False)
+
+
+@pytest.mark.parametrize("seqs, end", [([], 7), ([9, 10], 7), ([8, 9, 11], 9), (range(8, 16), 15), ([*range(8, 13), *range(14, 40)], 12),
+                                       (range(8, 19), 18)])
+def test_end_of_complete_seqs(spark, seqs, end):
+    assert complete_upto(spark.createDataFrame([(s,) for s in seqs], "seq long"), 7, stretch=4) == end
 
 
 def test_field_types_count_new_missing_retyped_and_repeated_members(spark):
