@@ -1,7 +1,9 @@
 """Landed CSV files with differing headers read back to the same rows."""
 
 import csv
+import io
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -42,3 +44,36 @@ def test_round_trip_with_shuffled_and_short_headers(spark, data_dir, scratch, tm
     got_rows = sorted(tuple(r) for r in got.select("source_file", "line_no", *SALE_COLUMNS).collect())
     # Both sort by file and line; a column that the header lacks is NULL.
     assert got_rows == sorted(expected)
+
+
+def read_texts(spark, folder, work, texts):
+    """The rows read from made-up file texts, as (file, line, id, product_name, store_name)."""
+    os.makedirs(folder)
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+            fh.write(text)
+    got = read_landed_csv(spark, str(folder), work, glob="*.csv", columns=["id", "product_name", "store_name"])
+    return sorted(map(tuple, got.collect()))
+
+
+def test_headers_and_line_ends(spark, scratch, tmp_path):
+    texts = {"a.csv": '\r\n\nid,product_name\r\n1,"x\r"\r\n\r\n2\r\n3,\r\n',  # empty lines first; a quoted cell that ends in CR
+             "b.csv": '\ufeff"id","made\nup",store_name\n4,"a ""b""\n,c""",d"e\n',  # a line break in a header cell
+             "c.csv": "id", "d.csv": ""}
+    assert read_texts(spark, tmp_path / "in", scratch, texts) == [
+        ("a.csv", 1, "1", "x\r", None), ("a.csv", 2, "2", None, None), ("a.csv", 3, "3", "", None), ("b.csv", 1, "4", None, 'd"e')]
+
+
+def test_a_file_in_many_blocks_gives_the_rows_of_one(spark, scratch, tmp_path):
+    rng = random.Random(8)
+    cell = ["a", "", '"x\ny"', '"\n\n"', '""""', '"q"",""\n""r"', 'in"ch', "Мяч", "\\", '"' + "long\n" * 60 + '"']
+    rows = [[str(i), rng.choice(cell), rng.choice(cell)] for i in range(400)]
+    text = "id,product_name,store_name\n" + "".join(",".join(r) + rng.choice(["\n", "\n\n"]) for r in rows)
+    expected = [("a.csv", i + 1, *next(csv.reader(io.StringIO(",".join(r), newline="")))) for i, r in enumerate(rows)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(len(text.encode()) // 40))
+        assert read_texts(spark, tmp_path / "in", scratch, {"a.csv": text}) == expected
+        assert spark.read.parquet(f"{scratch}/blocks").count() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
