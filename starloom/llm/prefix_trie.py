@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.hot_keys import join_by_share
+from starloom.llm.sketch import crowded, is_crowded
 from starloom.llm.text_batches import mix
 from starloom.session import materialize, new_run_dir
 
@@ -71,15 +72,9 @@ def crowded_cells(rows: DataFrame, size: int) -> np.ndarray:
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = np.concatenate(_cells(size, *(c.to_numpy() for c in batch.columns)))
-            yield pa.RecordBatch.from_arrays([pa.array(both + 1)], names=["cell"])  # Spark's bitmaps count from 1
+            yield pa.RecordBatch.from_arrays([pa.array(both)], names=["cell"])
 
-    crowded = rows.where("depth > 0").select(*DIGEST).mapInArrow(cells, "cell long").groupBy("cell").count().where("count > 1")
-    maps = crowded.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    sketch = np.zeros(2 * size // 8, np.uint8)
-    for bucket, bits in maps.collect():  # at most as many bits as the sketch has cells
-        sketch[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(bits, np.uint8)
-    return sketch
+    return crowded(rows.where("depth > 0").select(*DIGEST).mapInArrow(cells, "cell long"), 2 * size)
 
 
 def screen(rows: DataFrame, sketch: np.ndarray, size: int) -> DataFrame:
@@ -92,8 +87,8 @@ def screen(rows: DataFrame, sketch: np.ndarray, size: int) -> DataFrame:
 
         def alone(batch: pa.RecordBatch, name: str) -> pa.Array:
             digest, check = (batch.column(name + c).to_numpy() for c in DIGEST)
-            crowded = [bits[c >> 3] >> (c & 7) & 1 for c in _cells(size, digest, check)]
-            return pa.array((crowded[0] & crowded[1] == 0) & ((digest != 0) | (check != 0)))
+            one, two = (is_crowded(bits, c) for c in _cells(size, digest, check))
+            return pa.array(~(one & two) & ((digest != 0) | (check != 0)))
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, *(alone(batch, n) for n in ("", "up_", "end_"))],
                                              names=[*batch.schema.names, "alone", "up_alone", "end_alone"])

@@ -22,8 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.similar_sets import similar_classes, small, tune_bands
+from starloom.llm.sketch import crowded, is_crowded
 from starloom.llm.text_batches import WORD_BYTES, hash_runs, mix, shingles, slices, split_rows, text_bytes, word_edges, words
-from starloom.session import materialize, new_run_dir
+from starloom.session import materialize, new_run_dir, remove_run_dir
+
+#: Cells of the sketch of word hashes, one bit each (32 MB). Hashes that share a cell by
+#: chance are compared for nothing, which changes no result.
+CELLS = 1 << 28
 
 SCHEMA = ("doc_id long, paragraph int, start long, end long, n_words long, "
           "same long, keys array<long>, shingles array<int>")
@@ -90,33 +95,35 @@ def shared_runs(texts: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 1):
                 _, doc, _, least = _runs(*text_bytes(part.column(1)), size)
+                order = np.lexsort((least, doc))
+                doc, least = doc[order], least[order]
                 new = np.ones(len(doc), bool)
                 new[1:] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(doc[new])), pa.array(least[new].view(np.int64))],
-                                                 names=["doc_id", "anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array((least[new] % np.uint64(CELLS)).astype(np.int64))], names=["cell"])
+
+    # Texts stay where they are: the sketch tells every task which hashes several of them may have
+    shared = texts.sparkSession.sparkContext.broadcast(crowded(texts.mapInArrow(anchors, "cell long"), CELLS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 data, at = text_bytes(part.column(1))
                 run, doc, start, least = _runs(data, at, size)
-                near = np.isin(least, part.column(2).flatten().to_numpy().view(np.uint64))
+                near = is_crowded(shared.value, (least % np.uint64(CELLS)).astype(np.int64))
                 run, doc, start = run[near], doc[near], start[near]
                 begins, ends = word_edges(WORD_BYTES[data], at)
                 chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
                 lines = np.concatenate(([0], np.cumsum(data == 10)))
                 begin, end, text = begins[start], ends[start + size - 1], at[doc]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(doc)), part.column(3).take(pa.array(doc)), pa.array(run.view(np.int64)),
+                    part.column(0).take(pa.array(doc)), part.column(2).take(pa.array(doc)), pa.array(run.view(np.int64)),
                     pa.array(start - np.searchsorted(begins, text)), pa.array(lines[begin] - lines[text], pa.int32()),
                     pa.array(chars[begin] - chars[text]), pa.array(chars[end] - chars[text])],
                     names=["doc_id", "row", "run", "at", "paragraph", "start", "end"])
 
-    found = materialize(texts.mapInArrow(anchors, "doc_id long, anchor long"), f"{work}/anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    marks = found.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    near = texts.join(marks, "doc_id").select("doc_id", "text", "anchors", F.monotonically_increasing_id().alias("row"))
-    runs = materialize(near.mapInArrow(cut, "doc_id long, row long, run long, at long, paragraph int, start long, end long"), f"{work}/runs")
+    numbered = texts.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    runs = materialize(numbered.mapInArrow(
+        cut, "doc_id long, row long, run long, at long, paragraph int, start long, end long"), f"{work}/runs")
 
     place = F.struct("doc_id", "at")
     repeated = runs.groupBy("run").agg(
@@ -163,7 +170,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, similarity: float =
                 yield paragraph_rows(part, min_words, bands, rows)
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    found = materialize(texts.mapInArrow(cut, SCHEMA), new_run_dir(docs.sparkSession, "paragraphs"))
+    paragraphs = new_run_dir(docs.sparkSession, "paragraphs")
+    found = materialize(texts.mapInArrow(cut, SCHEMA), paragraphs)
     place = F.struct("doc_id", "paragraph")
     items = found.select(F.col("same").alias("id"), "keys", "shingles")
     classes = found.drop("keys", "shingles").join(
@@ -175,6 +183,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, similarity: float =
     lines = materialize(classes.join(repeated, "class_id").select(
         "doc_id", "paragraph", "start", "end", "n_words", "class_id", "occurrences", (place != F.col("first")).alias("removed")),
         new_run_dir(docs.sparkSession, "lines"))
+    remove_run_dir(docs.sparkSession, paragraphs)
     runs = materialize(shared_runs(texts, min_words), new_run_dir(docs.sparkSession, "passages"))
     line, run = lines.alias("line"), runs.alias("run")
     inside = ((F.col("run.doc_id") == F.col("line.doc_id")) & (F.col("run.start") >= F.col("line.start"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.session import materialize, new_run_dir
+from starloom.session import materialize, new_run_dir, remove_run_dir
 
 
 #: Tables of ids up to this size are broadcast; larger ones are joined by a shuffle.
@@ -109,4 +109,6 @@ def similar_classes(items: DataFrame, similarity: float = 0.8) -> DataFrame:
     blocks = blocks.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                            (F.col("block") <= F.col("other")).alias("own"), "id", "component").join(sets, "id")
     found = blocks.groupBy("key", "i", "j").applyInArrow(lambda t: _compare_blocks(t, similarity), "a long, b long")
-    return components(links.unionAll(materialize(found, f"{work}/links2")))
+    classes = components(links.unionAll(materialize(found, f"{work}/links2")))
+    remove_run_dir(items.sparkSession, work)  # components are stored elsewhere
+    return classes
