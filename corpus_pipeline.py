@@ -24,10 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest doc_id."""
-    found = near_documents.near_duplicates(docs)
-    copies = found.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of near copies: the first one stored.
+
+    Rows are told apart by a number of their own, so rows that share a doc_id, or have
+    none, are copies only if their texts are. Rows without a text all stay.
+    """
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                           new_run_dir(spark, "numbered"))
+    classes = near_documents.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("row"))
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
