@@ -91,6 +91,9 @@ def shared_runs(texts: DataFrame, size: int) -> DataFrame:
     documents that share the words change."""
     work = new_run_dir(texts.sparkSession, "runs")
 
+    def cell(hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(CELLS)).astype(np.int64)
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
@@ -99,17 +102,27 @@ def shared_runs(texts: DataFrame, size: int) -> DataFrame:
                 doc, least = doc[order], least[order]
                 new = np.ones(len(doc), bool)
                 new[1:] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array((least[new] % np.uint64(CELLS)).astype(np.int64))], names=["cell"])
+                yield pa.RecordBatch.from_arrays([pa.array(cell(least[new]))], names=["cell"])
+
+    def near_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                run, _, _, least = _runs(*text_bytes(part.column(1)), size)
+                yield pa.RecordBatch.from_arrays([pa.array(cell(run[is_crowded(shared.value, cell(least))]))], names=["cell"])
 
-    # Texts stay where they are: the sketch tells every task which hashes several of them may have
-    shared = texts.sparkSession.sparkContext.broadcast(crowded(texts.mapInArrow(anchors, "cell long"), CELLS))
+    # Texts stay where they are: sketches tell every task which hashes several of them may have,
+    # first the few smallest ones, then the runs around those
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    shared = broadcast(crowded(texts.mapInArrow(anchors, "cell long"), CELLS))
+    shared_too = broadcast(crowded(texts.mapInArrow(near_runs, "cell long"), CELLS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 data, at = text_bytes(part.column(1))
                 run, doc, start, least = _runs(data, at, size)
-                near = is_crowded(shared.value, (least % np.uint64(CELLS)).astype(np.int64))
+                near = is_crowded(shared.value, cell(least))
+                near[near] = is_crowded(shared_too.value, cell(run[near]))
                 run, doc, start = run[near], doc[near], start[near]
                 begins, ends = word_edges(WORD_BYTES[data], at)
                 chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
