@@ -27,7 +27,7 @@ from starloom.operators.facts import first_per_event, new_events
 from starloom.operators.records import DATES, TYPED
 from starloom.operators.scd1 import merge
 from starloom.plans import dimensions
-from starloom.plans.storage import Warehouse
+from starloom.plans.storage import BatchInfo, Warehouse
 from starloom.session import materialize, new_run_dir, remove_run_dir, timestamp_lit
 
 DEFAULT_LOAD_TS = dt.datetime(2024, 3, 20, 0, 0, 0)
@@ -71,6 +71,14 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def last_loaded(earlier: list[BatchInfo], batch_id: int, low_seq: int | None) -> int:
+    """The highest seq of the earlier batches; ``OutOfOrder`` if this batch begins below it."""
+    done = max([b.max_seq or 0 for b in earlier], default=0)
+    if low_seq is not None and low_seq <= done:
+        raise OutOfOrder(f"batch {batch_id} begins at seq {low_seq}, but seq {done} is loaded already")
+    return done
+
+
 def _quarantine_rows(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("is_valid")).select(
         "seq", "source_file", "line_no", "event_id", F.col("reject_reason").alias("reason")
@@ -139,9 +147,7 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     event = F.when(F.col("is_valid"), F.col("event_id"))
     low_seq, high_seq, low_event, high_event = staged.agg(
         F.min("seq"), F.max("seq"), F.min(event), F.max(event)).first()
-    done_seq = max([b.max_seq or 0 for b in earlier], default=0)
-    if low_seq is not None and low_seq <= done_seq:
-        raise OutOfOrder(f"batch {batch_id} begins at seq {low_seq}, but seq {done_seq} is loaded already")
+    done_seq = last_loaded(earlier, batch_id, low_seq)
 
     def existing(table: str) -> DataFrame | None:
         if not earlier:

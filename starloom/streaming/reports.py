@@ -16,7 +16,9 @@ from starloom.operators.ordered import DEFAULT_CHUNK, running_max_before
 from starloom.operators.records import DATES, TYPED
 from starloom.operators.scd1 import merge
 from starloom.plans import dimensions
+from starloom.plans.load import last_loaded
 from starloom.plans.storage import Warehouse
+from starloom.session import materialize, new_run_dir, remove_run_dir
 from starloom.sources.messages import decode, stage_messages
 from starloom.streaming.load import _now
 
@@ -40,6 +42,17 @@ def _run(stream: DataFrame, wh: Warehouse, name: str, process, trigger=None,
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _ordered(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int, str]:
+    """The valid messages of a micro-batch, stored once, with the highest seq read so far
+    and the folder they are in. The reports go by the first or last message, so one that
+    comes after later ones stops them (``OutOfOrder``)."""
+    run = new_run_dir(wh.spark, "report")
+    staged = materialize(stage_messages(decode(batch)), run)
+    low, high = staged.agg(F.min("seq"), F.max("seq")).first()
+    done = last_loaded([b for b in wh.batches() if b.batch_id < batch_id], batch_id, low)
+    return staged.where("is_valid"), max(high or 0, done), run
+
+
 # -- event ledger: running totals per sale date and per file -----------------
 def start_sales_ledger(stream: DataFrame, wh: Warehouse, trigger=None) -> StreamingQuery:
     """Count each stream event once (its lowest-seq valid message; stored
@@ -48,7 +61,7 @@ def start_sales_ledger(stream: DataFrame, wh: Warehouse, trigger=None) -> Stream
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bid = batch_id + 1
-        valid = stage_messages(decode(batch)).where("is_valid")
+        valid, high, run = _ordered(wh, batch, bid)
         first = first_per_event(valid, ["seq", "event_id", "source_file", DATES["sale_date"],
                                         TYPED["sale_quantity"], TYPED["sale_total_price"]])
         ids = valid.agg(F.min("event_id"), F.max("event_id")).first()
@@ -64,7 +77,8 @@ def start_sales_ledger(stream: DataFrame, wh: Warehouse, trigger=None) -> Stream
             F.sum("sale_total_price").cast("decimal(22,2)").alias("revenue")), bid)
         wh.write_rows("files", fresh.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows_loaded")), bid)
-        wh.commit(bid, _now(), 0)
+        wh.commit(bid, _now(), high)
+        remove_run_dir(wh.spark, run)
 
     return _run(stream, wh, "ledger", process, trigger)
 
@@ -94,13 +108,14 @@ def start_customer_state(stream: DataFrame, wh: Warehouse, trigger=None) -> Stre
     def process(batch: DataFrame, batch_id: int) -> None:
         bid = batch_id + 1
         ts = wh.batch_load_ts(bid, _now())
-        valid = stage_messages(decode(batch)).where("is_valid")
+        valid, high, run = _ordered(wh, batch, bid)
         earlier = [b for b in wh.batches() if b.batch_id < bid]
         spec = dimensions.customer()
         existing = wh.current(spec.table, below=bid, keep_internal=True) if earlier else None
         m = merge(valid, spec, existing, ts)
         wh.write(spec.table, m.where("_changed"), bid)
-        wh.commit(bid, ts, 0)
+        wh.commit(bid, ts, high)
+        remove_run_dir(wh.spark, run)
 
     return _run(stream, wh, "customers", process, trigger)
 

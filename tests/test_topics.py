@@ -10,6 +10,7 @@ from starloom.plans.storage import Warehouse
 from starloom.sources.drift import EXPECTED, event_field_types
 from starloom.sources.messages import NUMBERED_SCHEMA, table_message_stream
 from starloom.streaming.partitions import complete_upto, load_waiting, start_partitioned_load
+from starloom.streaming.reports import start_customer_state, start_sales_ledger
 
 
 def event(seq, **fields):
@@ -54,6 +55,22 @@ def test_a_missing_message_holds_back_later_ones_and_is_never_lost(spark, scratc
         load_parts(spark, scratch, [[(3, 1)]], finish=False)
 
 
+@pytest.mark.parametrize("start", [start_sales_ledger, start_customer_state])
+def test_reports_refuse_older_messages_in_a_later_batch(spark, scratch, start):
+    wh = Warehouse(spark, f"{scratch}/report")
+
+    def read(seqs):
+        rows = [(seq, 0, None, event(seq), seq) for seq in seqs]
+        spark.createDataFrame(rows, NUMBERED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        start(table_message_stream(spark, f"{scratch}/topic", schema=NUMBERED_SCHEMA), wh).awaitTermination()
+
+    read([2, 3])
+    read([4])
+    assert wh.batches()[-1].max_seq == 4
+    with pytest.raises(Exception, match="begins at seq 1, but seq 4"):
+        read([1, 5])
+
+
 @pytest.mark.parametrize("seqs, end", [([], 7), ([9, 10], 7), ([8, 9, 11], 9), (range(8, 16), 15), ([*range(8, 13), *range(14, 40)], 12),
                                        (range(8, 19), 18)])
 def test_end_of_complete_seqs(spark, seqs, end):
