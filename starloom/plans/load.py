@@ -11,7 +11,8 @@ a rerun of N replaces its own output and nothing else):
    joined onto the records so product keys can be hashed; merge product;
 5. pick the first record of each new event id, swap natural keys for ids and
    append the facts, after all dimensions;
-6. commit the batch and remove its work folder.
+6. commit the batch, remove its work folder and, every few batches, add to the
+   index of stored event ids that step 5 reads.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from starloom.operators.facts import first_per_event, new_events
 from starloom.operators.records import DATES, TYPED
 from starloom.operators.scd1 import merge
 from starloom.plans import dimensions
+from starloom.plans.event_ids import extend_id_runs, stored_ids
 from starloom.plans.storage import BatchInfo, Warehouse
 from starloom.session import materialize, new_run_dir, remove_run_dir, timestamp_lit
 
@@ -179,7 +181,7 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     merged[spec.table] = (prod, spec)
 
     first = first_per_event(keyed, FACT_SOURCE_COLUMNS)
-    stored = warehouse.current("fact_sales", below=batch_id) if earlier else None
+    stored = stored_ids(warehouse, valid, batch_id) if earlier else None
     fresh = new_events(first, stored, low_event, high_event)
     for table, key_col, id_col, fact_col in [
         ("dim_customer", "customer_email", "customer_id", "customer_id"),
@@ -204,5 +206,6 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     notify("fact_sales")
 
     warehouse.commit(batch_id, load_ts, max(high_seq or 0, done_seq))
+    extend_id_runs(warehouse)
     remove_run_dir(warehouse.spark, run)
     return LoadResult(warehouse, batch_id, load_ts)

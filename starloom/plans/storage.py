@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,13 +127,20 @@ class Warehouse:
         if batch_id % COMPACT_EVERY == 0:
             self.compact()
 
+    # -- short lists kept beside the tables -----------------------------------
+    def small_table(self, name: str, ddl: str) -> list[Row]:
+        """All rows of a list that grows by a row every few batches."""
+        p = self.path(name)
+        return self.spark.read.schema(ddl).parquet(p).collect() if self._exists(p) else []
+
+    def add_to_small_table(self, name: str, ddl: str, row: tuple) -> None:
+        self.spark.createDataFrame([row], ddl).coalesce(1).write.mode("append").parquet(self.path(name))
+
     # -- compaction ----------------------------------------------------------
     def compactions(self) -> list[int]:
         """The batches up to which dimensions were compacted, oldest first."""
         if self._compacted is None:
-            p = self.path("_compactions")
-            rows = self.spark.read.schema("upto int").parquet(p).collect() if self._exists(p) else []
-            self._compacted = sorted({r.upto for r in rows})
+            self._compacted = sorted({r.upto for r in self.small_table("_compactions", "upto int")})
         return list(self._compacted)
 
     def compacted(self, table: str, upto: int) -> DataFrame:
@@ -150,8 +157,7 @@ class Warehouse:
                 if self._exists(self.path(table)):
                     self.current(table, keep_internal=True).write.mode("overwrite").parquet(
                         f"{self.root}/_compacted/{table}/batch_id={upto}")
-            self.spark.createDataFrame([(upto,)], "upto int").coalesce(1).write.mode("append").parquet(
-                self.path("_compactions"))
+            self.add_to_small_table("_compactions", "upto int", (upto,))
             self._compacted = None
         return upto
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import sale_row, sale_rows
+from starloom.plans import event_ids, storage
 from starloom.plans import queries as q
-from starloom.plans import storage
 from starloom.plans.csv_load import stage_landed
 from starloom.plans.load import OutOfOrder, load_batch
 from starloom.plans.storage import Warehouse
@@ -47,6 +47,37 @@ def test_many_compacted_batches_equal_one(spark, scratch, monkeypatch):
     assert many.compacted("dim_customer", 7).count() == 3
 
 
+def test_looking_up_event_ids_stays_flat_over_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "COMPACT_EVERY", 4)
+    monkeypatch.setattr(event_ids, "BUCKET_ROWS", 10)
+    wh = Warehouse(spark, scratch)
+    names = spark.createDataFrame([], storage.STAR_DDL["fact_sales"]).columns
+
+    def sales(low, high):
+        """Made-up facts, of which only the event id matters."""
+        ids = spark.range(low, high, numPartitions=1).select(F.concat(F.lit("f:"), "id").alias("event_id"))
+        return ids.select(*[F.col(c) if c == "event_id" else F.lit(None).alias(c) for c in names])
+
+    read = []
+    for n in range(1, 41):
+        if n % 13 == 1 and n > 1:  # ten new ids, one from long before and one from just now
+            ids = sales(10 * n - 11, 10 * n).unionAll(sales(3, 4))
+            found = [r.event_id for r in event_ids.stored_ids(wh, ids, n).collect()]
+            assert {"f:3", f"f:{10 * n - 11}"} <= set(found) and len(set(found)) == len(found)
+            read.append(len(found))
+        wh.write("fact_sales", sales(10 * n - 10, 10 * n), n)
+        wh.commit(n, T0, n)
+        event_ids.extend_id_runs(wh)
+    assert max(read) <= 12 * 2 * 15 and read[-1] < 390
+    runs = event_ids.id_runs(wh)
+    assert [(r.low, r.high, r.level) for r in runs] == [(1, 16, 1), (17, 32, 1), (33, 36, 0), (37, 40, 0)]
+    # One bucket in each run for each of twelve ids at most, of 390 stored ids
+    one = spark.createDataFrame([("f:3",)], "event_id string")
+    assert event_ids.stored_ids(wh, one, 41).count() < 100
+    # A batch that runs again doesn't see itself or later ones
+    assert {r.event_id for r in event_ids.stored_ids(wh, sales(0, 400), 18).collect()} == {f"f:{i}" for i in range(170)}
+
+
 def test_older_records_in_a_later_batch_fail(spark, scratch):
     wh = Warehouse(spark, scratch)
     load_batch(wh, staged(spark, [5, 6]), load_ts=T0)
