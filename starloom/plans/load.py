@@ -81,9 +81,9 @@ def last_loaded(earlier: list[BatchInfo], batch_id: int, low_seq: int | None) ->
     return done
 
 
-def _quarantine_rows(staged: DataFrame) -> DataFrame:
+def _quarantine_rows(staged: DataFrame, *more: F.Column) -> DataFrame:
     return staged.where(~F.col("is_valid")).select(
-        "seq", "source_file", "line_no", "event_id", F.col("reject_reason").alias("reason")
+        "seq", "source_file", "line_no", "event_id", F.col("reject_reason").alias("reason"), *more
     )
 
 
@@ -157,7 +157,8 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
         return warehouse.current(table, below=batch_id, keep_internal=True)
 
     def quarantine():
-        warehouse.write("quarantine", _quarantine_rows(staged), batch_id)
+        message = F.col("message") if "message" in staged.columns else F.lit(None).cast("string").alias("message")
+        warehouse.write("quarantine", _quarantine_rows(staged, message), batch_id)
         notify("quarantine")
 
     def dimension(make):

@@ -234,7 +234,7 @@ def product_supplier_link(spark, folder):
 
 
 def bad_record_quarantine(spark, folder):
-    return loaded_star(spark, folder).current("quarantine")
+    return loaded_star(spark, folder).current("quarantine").drop("message")
 
 
 def star_table_counts(spark, folder):

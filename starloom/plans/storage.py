@@ -29,9 +29,11 @@ from starloom.spec import STAR_DDL, TABLE_KEYS, TABLES
 # attributes, so an older record replayed later never overwrites newer ones.
 LAST_SEQ = "_last_seq"
 
+# message: the text of a rejected stream message, so that it can be repaired and sent
+# again. A landed record is found by its file and line.
 QUARANTINE_DDL = (
     "seq bigint, source_file string, line_no bigint, event_id string, "
-    "reason string"
+    "reason string, message string"
 )
 COMMIT_DDL = "load_ts timestamp_ntz, max_seq bigint"
 COMPACT_EVERY = 16

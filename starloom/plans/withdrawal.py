@@ -27,15 +27,20 @@ def withdraw_file(warehouse: Warehouse, valid: DataFrame, source_file: str, targ
     ``valid`` holds the valid staged records that were loaded. The file's facts and
     quarantined rows go, and so do dimension rows that no other file carries. The
     other dimension rows keep their id and created_at; those that the file carried
-    take their attributes from the last record of the other files.
+    take their attributes from the last record of the other files. Files withdrawn
+    before stay out: ``target`` lists them all.
     """
     from_file = F.col("source_file").eqNullSafe(F.lit(source_file))
+    gone = [r.source_file for r in warehouse.small_table("_withdrawn", "source_file string")]
+    stays = ~from_file
+    for name in gone:
+        stays &= ~F.col("source_file").eqNullSafe(F.lit(name))
     keyed = keyed_rows(valid, warehouse.current("dim_supplier"))
     for make in [*dimensions.INDEPENDENT, dimensions.product]:
         spec = make()
         old = warehouse.current(spec.table, keep_internal=True)
         touched = keyed.where(from_file).select(spec.key.alias("_touched")).distinct()
-        others = keyed.where(~from_file).join(touched, spec.key == F.col("_touched"), "left_semi")
+        others = keyed.where(stays).join(touched, spec.key == F.col("_touched"), "left_semi")
         restored = reduce_batch(others, spec).select(
             spec.key_col, *[F.col(f"_a.{n}").alias(n) for n in spec.attrs], F.col("_batch_last_seq").alias(LAST_SEQ)
         ).join(old.select(spec.key_col, spec.id_col, "created_at"), spec.key_col)
@@ -43,6 +48,8 @@ def withdraw_file(warehouse: Warehouse, valid: DataFrame, source_file: str, targ
         target.write(spec.table, kept.unionByName(restored), 1)
     target.write("fact_sales", warehouse.current("fact_sales").where(~from_file), 1)
     target.write("quarantine", open_quarantine(warehouse).where(~from_file), 1)
+    for name in {*gone, source_file}:
+        target.add_to_small_table("_withdrawn", "source_file string", (name,))
     last = warehouse.batches()[-1]
     target.commit(1, last.load_ts, max(b.max_seq for b in warehouse.batches()))
     return target

@@ -103,12 +103,14 @@ def stage_messages(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Needs ``seq`` on each message. An undecodable message is rejected with
     that single reason; a message without ``_event_id`` cannot become a fact
-    and is rejected too. ``keep`` names further columns to carry along.
+    and is rejected too. ``keep`` names further columns to carry along. Rejected
+    rows keep their text in ``message``.
     """
     records = decoded.select(
         "seq", F.col("_source_file").alias("source_file"), F.lit(None).cast("bigint").alias("line_no"),
-        F.col("_event_id").alias("event_id"), "ok", *SALE_COLUMNS, *keep,
+        F.col("_event_id").alias("event_id"), "ok", F.col("value").alias("message"), *SALE_COLUMNS, *keep,
     )
     staged = stage(records, {"_event_id missing": F.col("ok") & F.col("event_id").isNull()})
     reason = F.when(~F.col("ok"), F.lit("undecodable message")).otherwise(F.col("reject_reason"))
-    return staged.withColumn("reject_reason", reason).withColumn("is_valid", F.col("reject_reason").isNull())
+    return staged.withColumn("reject_reason", reason).withColumns({
+        "is_valid": F.col("reject_reason").isNull(), "message": F.when(F.col("reject_reason").isNotNull(), F.col("message"))})

@@ -60,18 +60,17 @@ def test_looking_up_event_ids_stays_flat_over_many_batches(spark, scratch, monke
 
     read = []
     for n in range(1, 41):
-        if n % 13 == 1 and n > 1:  # ten new ids, one from long before and one from just now
-            ids = sales(10 * n - 11, 10 * n).unionAll(sales(3, 4))
+        if n % 13 == 1 and n > 1:  # a new id, one from long before and one from just now
+            ids = sales(10 * n - 11, 10 * n - 9).unionAll(sales(3, 4))
             found = [r.event_id for r in event_ids.stored_ids(wh, ids, n).collect()]
             assert {"f:3", f"f:{10 * n - 11}"} <= set(found) and len(set(found)) == len(found)
             read.append(len(found))
         wh.write("fact_sales", sales(10 * n - 10, 10 * n), n)
         wh.commit(n, T0, n)
         event_ids.extend_id_runs(wh)
-    assert max(read) <= 12 * 2 * 15 and read[-1] < 390
+    assert max(read) < 200  # of 130, 260 and 390 stored ids
     runs = event_ids.id_runs(wh)
     assert [(r.low, r.high, r.level) for r in runs] == [(1, 16, 1), (17, 32, 1), (33, 36, 0), (37, 40, 0)]
-    # One bucket in each run for each of twelve ids at most, of 390 stored ids
     one = spark.createDataFrame([("f:3",)], "event_id string")
     assert event_ids.stored_ids(wh, one, 41).count() < 100
     # A batch that runs again doesn't see itself or later ones

@@ -90,3 +90,13 @@ def test_withdrawal_leaves_the_star_that_the_other_files_give(spark, load, scrat
     again = withdraw_file(left, valid, B, Warehouse(spark, f"{scratch}/again"))
     for table in TABLES:
         assert sorted(map(str, again.current(table).collect())) == sorted(map(str, left.current(table).collect()))
+
+
+def test_a_second_withdrawal_brings_nothing_of_the_first_back(spark, load, scratch):
+    third = "MOCK_DATA (3).csv"
+    wh, staged = load([sale(A, 1, customer_age="20"), sale(B, 1, customer_age="30"), sale(third, 1, customer_age="40")])
+    valid = staged.where("is_valid")
+    left = withdraw_file(wh, valid, B, Warehouse(spark, f"{scratch}/one"))
+    left = withdraw_file(left, valid, third, Warehouse(spark, f"{scratch}/two"))
+    assert [(r.customer_id, r.age) for r in left.current("dim_customer").collect()] == [(1, 20)]
+    assert [r.fact_id for r in left.current("fact_sales").collect()] == [1]

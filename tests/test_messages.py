@@ -5,9 +5,10 @@ import pytest
 
 from starloom.functions.conform import to_whole
 from starloom.plans import queries
+from starloom.plans.load import load_batch
 from starloom.plans.storage import Warehouse
 from starloom.sources.csv_files import read_landed_csv
-from starloom.sources.messages import MESSAGE_SCHEMA, decode
+from starloom.sources.messages import MESSAGE_SCHEMA, decode, stage_messages
 from starloom.spec import SALE_COLUMNS
 from starloom.streaming import reports
 
@@ -42,6 +43,15 @@ def test_decoding_keeps_number_texts_and_refuses_other_values(spark):
     assert [got[i] for i in range(len(CASES))] == [c[1:] for c in CASES]
 
 
+def test_quarantine_keeps_the_text_of_rejected_messages(spark, scratch):
+    good = '{"_event_id":"f:1","_source_file":"f","id":"1","customer_email":"a@x","seller_email":"s@x","sale_date":"1/2/2020"}'
+    texts = [good, good[:-1], good.replace("1/2/2020", "soon").replace("f:1", "f:2"), None]
+    rows = spark.createDataFrame(list(enumerate(texts, 1)), "seq long, value string")
+    load_batch(Warehouse(spark, scratch), stage_messages(decode(rows)))
+    kept = {r.seq: r.message for r in Warehouse(spark, scratch).current("quarantine").collect()}
+    assert kept == {2: texts[1], 3: texts[2], 4: None}
+
+
 def test_number_followed_by_a_line_break_is_no_number(spark):
     rows = spark.createDataFrame([("25",), ("25\n",)], "x string")
     assert [r[0] for r in rows.select(to_whole("x")).collect()] == [25, None]
