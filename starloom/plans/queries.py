@@ -520,6 +520,16 @@ def stream_star_load(spark, folder):
     return wh.current("fact_sales")
 
 
+def history_then_stream_load(spark, folder):
+    """Load the landed history, then let the event stream continue in the same star.
+    The messages' numbers follow those of the landed rows."""
+    wh = Warehouse(spark, new_run_dir(spark, "continued"))
+    load_batch(wh, _prepared(spark, folder).staged, load_ts=DEFAULT_LOAD_TS, materialized=True)
+    stream = with_offset_seq(_messages_stream(spark, folder))
+    run_stream_load(stream.withColumn("seq", F.col("seq") + wh.batches()[-1].max_seq), wh)
+    return wh.current("fact_sales")
+
+
 def stream_multi_partition_order(spark, folder):
     """Load a topic with several partitions by the messages' own numbers."""
     stream = table_message_stream(spark, f"{folder.rstrip('/')}/sale_topic_messages.parque[t]", schema=NUMBERED_SCHEMA)

@@ -163,15 +163,19 @@ class Warehouse:
             self._compacted = None
         return upto
 
-    def batch_load_ts(self, batch_id: int, default: dt.datetime) -> dt.datetime:
-        """Load time of a batch: the one recorded by an earlier attempt of the
-        same batch if any, so a rerun never changes created_at values."""
-        p = f"{self.path('_attempts')}/batch_id={batch_id}"
+    def first_choice(self, name: str, ddl: str, value):
+        """``value``, or what the first call with this ``name`` chose: a batch that is
+        run again goes by the choices of its first attempt."""
+        p = self.path(name)
         if self._exists(p):
-            return self.spark.read.parquet(p).first()["load_ts"]
-        df = self.spark.createDataFrame([(default,)], "load_ts timestamp_ntz")
-        df.coalesce(1).write.mode("overwrite").parquet(p)
-        return default
+            return self.spark.read.parquet(p).first()[0]
+        self.spark.createDataFrame([(value,)], ddl).coalesce(1).write.mode("overwrite").parquet(p)
+        return value
+
+    def batch_load_ts(self, batch_id: int, default: dt.datetime) -> dt.datetime:
+        """Load time of a batch: that of its first attempt, so a rerun never
+        changes created_at values."""
+        return self.first_choice(f"_attempts/batch_id={batch_id}", "load_ts timestamp_ntz", default)
 
     # -- tables --------------------------------------------------------------
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.session import materialize
 from starloom.sources.landed import NoMatchingFiles
@@ -101,12 +103,18 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         "file", "block", "inside", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
 
 
-def csv_records(spark: SparkSession, folder: str, work_path: str, glob: str) -> DataFrame:
-    """(file, record, text) of every record in the files of ``folder`` that match ``glob``,
-    numbered from 1 in each file. Spark drops a byte-order mark at a file's start. Lines without text outside quotes are no records."""
-    text = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder).select(
+def landed_lines(reader: DataFrameReader | DataStreamReader, folder: str, glob: str = DEFAULT_FILE_GLOB) -> DataFrame:
+    """(file, block, text) of every line in the files of ``folder`` that match ``glob``, read at
+    once (``spark.read``) or as files land (``spark.readStream``). Spark drops a byte-order mark
+    at a file's start."""
+    return reader.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder).select(
         plain_file_name(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"))
+
+
+def csv_records(text: DataFrame, work_path: str) -> DataFrame:
+    """(file, record, text) of every record in ``landed_lines``, numbered from 1 in each file.
+    Lines without text outside quotes are no records."""
     lines = materialize(text.mapInArrow(_with_cases, f"file string, block long, text string, place long, {CASES}"), f"{work_path}/lines")
 
     def case(name: str) -> Column:
@@ -130,19 +138,24 @@ def cells(record: Column) -> Column:
 
 def read_landed_csv(spark: SparkSession, folder: str, work_path: str,
                     glob: str = DEFAULT_FILE_GLOB, columns=SALE_COLUMNS) -> DataFrame:
-    """Rows of the CSV files in ``folder`` matching ``glob`` as (source_file, line_no,
-    *columns), all text. Fails when no file matches.
+    """The rows (see ``rows_by_header``) of the CSV files in ``folder`` matching ``glob``."""
+    return rows_by_header(landed_lines(spark.read, folder, glob), work_path, columns)
+
+
+def rows_by_header(lines: DataFrame, work_path: str, columns=SALE_COLUMNS) -> DataFrame:
+    """Rows of the files in ``landed_lines`` as (source_file, line_no, *columns), all text.
+    Raises ``NoMatchingFiles`` when there is no file with a header.
 
     A file's first record is its header. A column that the header lacks, or that is cut off
     the end of a short record, is NULL; an empty cell is ''. Everything else stays as
     written, line breaks inside quotes too.
     """
-    records = materialize(csv_records(spark, folder, work_path, glob).select(
+    records = materialize(csv_records(lines, work_path).select(
         F.col("file").alias("source_file"), (F.col("record") - 1).alias("line_no"), cells(F.col("text")).alias("cells")), f"{work_path}/records")
     # Where each file has each column: 0 when its header lacks it
     headers = materialize(records.where("line_no = 0").select("source_file", *[
         F.array_position("cells", c).cast("int").alias(f"at_{c}") for c in columns]), f"{work_path}/headers")
     if headers.isEmpty():
-        raise NoMatchingFiles(f"no landed file with a header matches {glob!r}")
+        raise NoMatchingFiles("no landed file has a header")
     return records.where("line_no > 0").join(headers, "source_file").select("source_file", "line_no", *[
         F.when(F.col(f"at_{c}") > 0, F.get("cells", F.col(f"at_{c}") - 1)).alias(c) for c in columns])
