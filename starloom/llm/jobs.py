@@ -107,11 +107,18 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return context_mixing.score_texts(_table(spark, folder, "documents"))
 
 
-def secret_findings(found: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The secrets among candidates, told by a forest trained from labelled findings.
-    The value itself is replaced by its SHA-256, so the report can be passed on."""
-    forest = secret_forest.fit_forest(labelled)
-    return secret_forest.secrets(found, forest).withColumn("value", F.sha2("value", 256))
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in the documents, told by a forest trained from those findings
+    whose form leaves no doubt. The value itself is replaced by its SHA-256, so the
+    report can be passed on."""
+    return secret_findings(_table(spark, folder, "documents"))
+
+
+def secret_findings(docs: DataFrame) -> DataFrame:
+    found = materialize(secret_forest.candidates(docs), new_run_dir(docs.sparkSession, "candidates"))
+    words = secret_forest.frequent_words(docs)
+    forest = secret_forest.fit_forest(secret_forest.label_known(found, words), words)
+    return secret_forest.secrets(found, forest, words).withColumn("value", F.sha2("value", 256))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

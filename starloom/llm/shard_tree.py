@@ -22,10 +22,13 @@ Tree = tuple[tuple[dict[int, float], ...], ...]
 _CHUNK, _BEFORE = "_starloom_chunk", "_starloom_before"
 
 
-def even_tree(shards: int, per_rack: int = 5, racks_per_region: int = 4) -> Tree:
-    """Shards 0 to ``shards - 1`` of weight 1, filling racks and regions in order."""
-    racks = [{s: 1.0 for s in range(i, min(i + per_rack, shards))} for i in range(0, shards, per_rack)]
-    return tuple(tuple(racks[i:i + racks_per_region]) for i in range(0, len(racks), racks_per_region))
+def even_tree(shards: int, per_rack: int = 5, racks_per_region: int = 4, first: int = 40) -> Tree:
+    """Shards 0 to ``shards - 1`` of weight 1. The first ones fill racks and regions in
+    order; those from ``first`` on have a region each, as ``with_new_shard`` gives them.
+    So above ``first`` the tree of more shards moves rows into the new ones only."""
+    racks = [{s: 1.0 for s in range(i, min(i + per_rack, shards, first))} for i in range(0, min(shards, first), per_rack)]
+    tree = tuple(tuple(racks[i:i + racks_per_region]) for i in range(0, len(racks), racks_per_region))
+    return (*tree, *(({s: 1.0},) for s in range(first, shards)))
 
 
 def with_new_shard(tree: Tree, shard: int, weight: float = 1.0) -> Tree:

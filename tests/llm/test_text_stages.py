@@ -41,6 +41,8 @@ def test_shards_have_gapless_slots_and_growth_moves_rows_to_the_new_shard_only(s
     assert set(sizes) == set(range(7)) and max(sizes.values()) < 1.3 * 4000 / 7
     for shard, n in sizes.items():
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(n))
+    larger = shard_tree.place(shard_tree.place(many, shard_tree.even_tree(42)), shard_tree.even_tree(45), name="grown")
+    assert {r.grown for r in larger.where("grown <> shard").collect()} == {42, 43, 44}
     odd = shard_tree.shard_documents(docs.withColumn("slot", F.lit("old")), tree)
     assert odd.count() == docs.count() and odd.columns == [*docs.columns, "shard", "slot"]
     assert shard_tree.shard_documents(docs.limit(0), tree).isEmpty()
@@ -161,21 +163,41 @@ def test_forest_keeps_credentials_and_drops_long_words(spark, docs):
     rows = [(i, f'see token = "{key()}" and thetionandingthatwithment or /usr/share/thementing/forthe') for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = secret_forest.candidates(table)
-    forest = secret_forest.fit_forest(found.where("doc_id < 50").withColumn("label", F.col("before").endswith('"').cast("int")))
-    got = secret_forest.secrets(found, forest).collect()
+    common = ["thetionandingthatwithment", "thementing", "usr", "share"]
+    labelled = found.where("doc_id < 50").withColumn("label", F.col("before").endswith('"').cast("int"))
+    got = secret_forest.secrets(found, secret_forest.fit_forest(labelled, common), common).collect()
     texts = dict(rows)
     assert sorted(r.doc_id for r in got) == list(range(80))
     assert all(texts[r.doc_id][r.start:r.end] == r.value and len(r.value) == 40 for r in got)
     assert secret_forest.candidates(docs.where("doc_id < 25")).isEmpty()
 
 
+def test_credentials_of_unseen_kinds_are_found(spark, data_dir):
+    """The credentials are random characters made up here. The form of the last two kinds tells nothing."""
+    rnd = random.Random(9)
+    alnum = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    kinds = [lambda: "token = \"" + "".join(rnd.choices("0123456789abcdef", k=40)) + '"',
+             lambda: "use ghp_" + "".join(rnd.choices(alnum, k=36)) + " here",
+             lambda: "aws_secret_access_key = " + "".join(rnd.choices(alnum + "/+", k=40)),
+             lambda: "password=" + "".join(rnd.choices("abcdefghijk", k=6)) + str(rnd.randrange(1000, 9999))]
+    plain = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select(
+        "doc_id", F.regexp_replace("text", "(?i)AKIA|passw|token", "").alias("text"))
+    made = spark.createDataFrame([(-1 - i, f"and so {kinds[i % 4]()} stays") for i in range(200)], "doc_id long, text string")
+    found = Counter(r.doc_id for r in jobs.secret_findings(plain.unionByName(made)).collect())
+    for kind in range(4):
+        assert sum(-1 - i in found for i in range(kind, 200, 4)) >= 45, (kind, found)
+    assert sum(n for doc, n in found.items() if doc >= 0) <= 0.01 * plain.count()
+    assert jobs.secret_findings(made.limit(0)).isEmpty()
+    assert jobs.secret_findings(plain.where(~F.col("text").rlike("[0-9a-f]{12}"))).isEmpty()
+
+
 def test_any_value_of_a_credential_word_is_a_candidate(spark):
     """The credentials are made up here."""
     cases = [("password=hunter2024", "hunter2024"), ("so pwd: S3cure!pass#9, then", "S3cure!pass#9"),
              ("token=abcdefghijklmnop.qrstuv.wxyz.", "abcdefghijklmnop.qrstuv.wxyz"), ('"secret": "two words; é"', "two words; é"),
              ("MY_SERVICE_ACCESS_KEY=x1", "x1"), ("DB_PASSWORD='a\"b'", 'a"b')]
     table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
-    got = secret_forest.with_features(secret_forest.candidates(table)).collect()
+    got = secret_forest.with_features(secret_forest.candidates(table), []).collect()
     assert all(cases[r.doc_id][0][r.start:r.start + len(r.value)] == r.value for r in got)
     for i, (_, value) in enumerate(cases):
         assert [r.f_assigned for r in got if r.doc_id == i and r.value == value] == [1.0]
