@@ -77,6 +77,29 @@ def test_benchmark_windows_are_found_with_their_place(spark, docs):
     assert benchmark_scan.scan_documents(docs, bench.limit(0)).where("contaminated").isEmpty()
 
 
+def test_a_benchmark_of_any_size_is_searched_as_plain_search_does(spark):
+    rnd = random.Random(2)
+    def text(n):
+        return " ".join(rnd.choices("ab", k=n))
+
+    items = [(i, text(rnd.choice([2, 6, 9, 14]))) for i in range(30)] + [(3, text(12))]
+    texts = [(i, text(rnd.choice([0, 3, 40, 90]))) for i in range(40)]
+    expected = {}
+    for doc, words_of in ((i, t.split()) for i, t in texts):
+        hit, found = set(), set()
+        for item, parts in ((i, t.split()) for i, t in items):
+            width = min(8, len(parts))
+            windows = {tuple(parts[at:at + width]) for at in range(len(parts) - width + 1)}
+            for at in range(len(words_of) - width + 1):
+                if tuple(words_of[at:at + width]) in windows:
+                    hit.update(range(at, at + width))
+                    found.add(str(item))
+        expected[doc] = (len(words_of), len(hit), sorted(found))
+    bench, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(texts, "doc_id long, text string")
+    one, many = ({r.doc_id: r for r in benchmark_scan.scan_documents(docs, bench, 8, size).collect()} for size in (10_000, 200))
+    assert {i: (r.n_words, r.n_hit, r["items"]) for i, r in one.items()} == expected and many == one
+
+
 def test_near_copies_share_a_class(docs):
     got = {r.doc_id: r.class_id for r in near_documents.near_duplicates(docs).where("doc_id IS NOT NULL").collect()}
     assert {got[i] for i in range(8)} == {0}
