@@ -491,6 +491,12 @@ STREAM_STAR_CTES = _star(MESSAGE_CTES.rstrip() + f""", valid AS (
 NUMBERED_STAR_CTES = STREAM_STAR_CTES.replace("msg_offset + 1 AS seq", "seq").replace(
     "FROM sale_messages", "FROM (SELECT DISTINCT * FROM sale_topic_messages)")
 
+# The same for a topic that continues the star of the landed rows.
+CONTINUED_STAR_CTES = STREAM_STAR_CTES.replace(
+    "WITH decoded AS", STAGED_CTES.split(", valid AS (")[0] + ", decoded AS", 1).replace(
+    "msg_offset + 1 AS seq", "(SELECT max(seq) FROM loadable) + msg_offset + 1 AS seq").replace(
+    "SELECT * FROM mvalid\n), keyed", "SELECT * FROM judged WHERE is_valid UNION ALL BY NAME SELECT * FROM mvalid\n), keyed")
+
 ORACLE.update({
     "stream_receipt_ledger": STREAM_STAR_CTES + """SELECT CAST(received_at AS DATE) AS receive_date, count(*) AS messages,
   count(*) FILTER (WHERE NOT ok) AS undecodable, count(*) FILTER (WHERE ok AND reject_reason IS NOT NULL) AS invalid,

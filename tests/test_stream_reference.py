@@ -5,12 +5,13 @@ import pytest
 
 from compare import duck, rows_of_duck, rows_of_spark, same_rows
 from starloom.plans import queries as q
-from starloom.plans.reference_sql import NUMBERED_STAR_CTES, STREAM_STAR_CTES
+from starloom.plans.reference_sql import CONTINUED_STAR_CTES, NUMBERED_STAR_CTES, STREAM_STAR_CTES
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,star,table", [
     ("stream_star_load", STREAM_STAR_CTES, "fact_sales"), ("stream_customer_state", STREAM_STAR_CTES, "dim_customer"),
+    ("history_then_stream_load", CONTINUED_STAR_CTES, "fact_sales"),
     ("stream_multi_partition_order", NUMBERED_STAR_CTES, "fact_sales")])
 def test_stream_tables_match_reference(spark, data_dir, folder, job, star, table):
     path = f"{data_dir}/{folder}"
