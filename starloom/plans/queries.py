@@ -23,6 +23,7 @@ from starloom.operators.records import DATES, TYPED
 from starloom.operators.sequence import number_rows
 from starloom.plans import checks, dimensions, history, profiles, reports, segments
 from starloom.plans.change_feed import change_feed
+from starloom.plans.compare import compare_stars
 from starloom.plans.csv_load import load_landed, stage_landed
 from starloom.plans.load import DEFAULT_LOAD_TS, BatchRejected, keyed_rows, load_batch
 from starloom.plans.salvage import salvage
@@ -370,6 +371,12 @@ def star_change_feed(spark, folder):
     return feed.join(days, "batch_id").select("batch_date", "table_name", "natural_key", "id", "operation", "changed_columns")
 
 
+def star_compare(spark, folder):
+    """How the star of one whole load differs from that of daily batches, which leave
+    out files that the landing manifest doesn't list."""
+    return compare_stars(_star(spark, folder), _load_daily(spark, folder, listed_only=True).star())
+
+
 def quarantine_salvage(spark, folder):
     """Load the landed rows, then load the quarantined sales that are complete but
     for unreadable descriptive cells; return the facts which that adds."""
