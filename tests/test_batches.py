@@ -127,3 +127,23 @@ def test_last_projected_records_are_the_dimensions(spark, data_dir):
         last = made.groupBy(F.col(f"{t}.{storage.TABLE_KEYS[t][1]}")).agg(F.max_by(t, "seq").alias("r")).select("r.*")
         assert set(star[t].columns) - set(names) == {storage.TABLE_KEYS[t][0], "created_at"}
         assert sorted(map(str, last.collect())) == sorted(map(str, star[t].select(names).collect()))
+
+
+def test_a_further_landing_day_costs_only_its_own_load(spark, scratch):
+    def jobs_for(days: int) -> int:
+        """Spark jobs that loading files of ``days`` landing days takes; the rows are made up."""
+        folder = f"{scratch}/{days}"
+        cells = dict(customer_email="p@x", seller_email="s@x", sale_date="1/2/2020")
+        names = [f"MOCK_DATA ({n}).csv" for n in range(days)]
+        sale_rows(spark, [sale_row(n, 1, id="1", customer_age=str(i), **cells) for i, n in enumerate(names)]).write.parquet(
+            f"{folder}/sale_rows.parquet")
+        # The file with the lowest name lands last
+        spark.createDataFrame([(n, T0 - dt.timedelta(days=i)) for i, n in enumerate(names)],
+                              "file_name string, landed_at timestamp_ntz").write.parquet(f"{folder}/source_files.parquet")
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        [row] = q.incremental_landing_load(spark, folder).collect()
+        assert (row.customer_id, row.age) == (1, 0)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+
+    more = (jobs_for(4) - jobs_for(2)) / 2
+    assert more < 70, more
