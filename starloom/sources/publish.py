@@ -23,11 +23,11 @@ def event_messages(numbered: DataFrame, tokens=NA_TOKENS) -> DataFrame:
 
 
 def write_event_lines(messages: DataFrame, folder: str, files: int | None = None) -> None:
-    """Write messages as JSON lines ({"seq", "value"}) in seq order: each file
+    """Write messages as gzipped JSON lines ({"seq", "value"}) in seq order: each file
     holds one seq range and files are numbered in that order."""
     ordered = messages.select("seq", "value")
     ordered = ordered.repartitionByRange(files, "seq") if files else ordered.orderBy("seq")
-    ordered.sortWithinPartitions("seq").write.mode("overwrite").json(folder)
+    ordered.sortWithinPartitions("seq").write.mode("overwrite").json(folder, compression="gzip")
 
 
 def seq_header(seq: Column) -> Column:

@@ -9,6 +9,7 @@ from starloom.plans.load import load_batch
 from starloom.plans.storage import Warehouse
 from starloom.sources.csv_files import read_landed_csv
 from starloom.sources.messages import MESSAGE_SCHEMA, decode, stage_messages
+from starloom.sources.publish import write_event_lines
 from starloom.spec import SALE_COLUMNS
 from starloom.streaming import reports
 
@@ -93,3 +94,12 @@ def test_changed_input_is_read_anew(spark, data_dir, tmp_path):
         expected = queries.loadable_rows(part).count()
         assert queries.record_validate(spark, str(tmp_path)).count() == expected
         rows = spark.read.parquet(f"{data_dir}/sf0.001/sale_rows.parquet")
+
+
+def test_published_lines_are_stored_compressed_and_read_back(spark, scratch):
+    # Made-up messages that share most of their text
+    sent = spark.range(1, 2001).selectExpr("id AS seq", "concat(repeat('text é ', 50), id) AS value")
+    write_event_lines(sent, scratch)
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.json*").load(scratch).agg({"length": "sum"}).first()[0]
+    assert stored < 100_000  # of about 700,000 bytes of text
+    assert sorted(spark.read.schema("seq bigint, value string").json(scratch).collect()) == sorted(sent.collect())
