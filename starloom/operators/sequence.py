@@ -24,14 +24,21 @@ from starloom.operators.ordered import running_count_within_key
 from starloom.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
+#: Lines that are counted together by ``number_lines``.
+BLOCK = 1024
+#: Rows of a table of numbers that each task may hold.
+BROADCAST_ROWS = 2_000_000
 
 
 def key_starts(df: DataFrame, keys: Sequence[str], work_path: str, start: int = 0) -> DataFrame:
     """(keys..., _start, _copies): the first number of each distinct key when
     rows are numbered from ``start + 1`` in key order. Materialized under
     ``work_path`` so positions stay fixed however often it is read."""
-    keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    return _with_starts(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")), keys, work_path, start)
+
+
+def _with_starts(counts: DataFrame, keys: Sequence[str], work_path: str, start: int) -> DataFrame:
+    """``counts`` (one row per key, with ``_copies``) with the key's first number as ``_start``."""
     placed = materialize(counts.orderBy(*keys).withColumn("_rid", F.monotonically_increasing_id()),
                          f"{work_path}/keys")
     placed = placed.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
@@ -42,10 +49,23 @@ def key_starts(df: DataFrame, keys: Sequence[str], work_path: str, start: int =
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     return placed.join(F.broadcast(offsets), "_part").select(
-        *keys, "_copies",
+        *counts.columns,
         (F.lit(start) + F.col("_off") + F.coalesce(F.sum("_copies").over(inside), F.lit(0)) + 1).alias("_start"))
 
 
+def _copy_ranks(tagged: DataFrame, repeated_keys: DataFrame, keys: Sequence[str], work_path: str) -> DataFrame:
+    """(_tag, _copy) of the rows with a repeated key that aren't the first of it.
+
+    The tag's high bits are the input partition: one chunk per partition. The rows must
+    be read in the same order when evaluated again (as a file scan does), since the tag
+    orders copies. Only keys and tags of the repeated keys are moved, and the ranks are
+    stored: usually tiny, so they are broadcast.
+    """
+    narrow = tagged.select(*keys, "_tag").join(repeated_keys, list(keys))
+    ranks = running_count_within_key(narrow, keys, "_tag", F.lit(True), "_copy", chunk=1 << 33)
+    return materialize(ranks.where(F.col("_copy") > 1).select("_tag", "_copy"), f"{work_path}/copies")
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], work_path: str,
                 start: int = 0, name: str = "seq") -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... following ``keys`` (non-NULL
@@ -53,18 +73,52 @@ def number_rows(df: DataFrame, keys: Sequence[str], work_path: str,
     order, so callers number by a key that is unique up to identical rows."""
     keys = list(keys)
     starts = key_starts(df, keys, work_path, start)
-    # The tag's high bits are the input partition: one chunk per partition.
-    # ``df`` must read the same rows in the same order when evaluated again
-    # (as a file scan does), since the tag orders copies.
     tagged = df.withColumn("_tag", F.monotonically_increasing_id())
-    # Ranks of copies, computed on a narrow (keys, tag) projection of the
-    # repeated keys only and stored: usually tiny, so it is broadcast.
     repeated_keys = starts.where(F.col("_copies") > 1).select(*keys)
-    narrow = tagged.select(*keys, "_tag").join(repeated_keys, keys)
-    ranks = running_count_within_key(narrow, keys, "_tag", F.lit(True), "_copy", chunk=1 << 33)
-    ranks = materialize(ranks.select("_tag", "_copy"), f"{work_path}/copies")
+    ranks = _copy_ranks(tagged, repeated_keys, keys, work_path)
     # One row per key: as large as the input, so always a shuffle join, which
     # also spreads the wide rows over the shuffle partitions for what follows.
     out = tagged.join(starts.select(*keys, "_start").hint("merge"), keys).join(ranks, "_tag", "left")
     return out.withColumn(name, F.col("_start") + F.coalesce(F.col("_copy"), F.lit(1)) - 1).drop(
         "_start", "_copy", "_tag")
+
+
+def _broadcast_upto(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if table.count() <= rows else table
+
+
+def number_lines(df: DataFrame, groups: Sequence[str], line: str, work_path: str, start: int = 0,
+                 name: str = "seq", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``number_rows`` by ``groups`` and then the whole number ``line``, for wide rows
+    whose lines mostly follow each other, as those of a file do.
+
+    Rows stay where they are read. Lines are counted in blocks, and a block is stored as
+    the places where its numbers stop running along with its lines: after a gap or a
+    repeated line. That table is far smaller than the rows and is broadcast; above
+    ``broadcast_rows`` rows, Spark chooses the join.
+    """
+    groups = list(groups)
+    block = F.floor(F.col(line) / F.lit(BLOCK)).cast("bigint")
+    in_block = Window.partitionBy(*groups, "_block").orderBy(line)
+    before = F.coalesce(F.sum("_copies").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lines = df.groupBy(*groups, line).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_block", block)
+    lines = lines.withColumn("_shift", before - F.col(line)).withColumn("_last_shift", F.lag("_shift").over(in_block))
+    step = F.when(~F.col("_shift").eqNullSafe(F.col("_last_shift")), F.struct(F.col(line).alias("line"), F.col("_shift").alias("shift")))
+    blocks = _with_starts(lines.groupBy(*groups, "_block").agg(
+        F.sum("_copies").alias("_copies"), F.array_sort(F.collect_list(step)).alias("_steps"),
+        F.collect_list(F.when(F.col("_copies") > 1, F.col(line))).alias("_repeated")), [*groups, "_block"], work_path, start)
+    blocks = materialize(blocks, f"{work_path}/blocks")
+
+    tagged = df.withColumn("_tag", F.monotonically_increasing_id())
+    repeated = blocks.select(*groups, F.explode("_repeated").alias(line))
+    ranks = _copy_ranks(tagged, repeated, [*groups, line], work_path)
+    out = tagged.withColumn("_block", block).join(
+        _broadcast_upto(blocks.drop("_copies", "_repeated"), broadcast_rows), [*groups, "_block"]).join(
+        _broadcast_upto(ranks, broadcast_rows), "_tag", "left")
+    shift = F.element_at(F.filter("_steps", lambda s: s["line"] <= F.col(line)), -1)["shift"]
+    out = out.withColumn(name, F.col("_start") + F.col(line) + shift + F.coalesce(F.col("_copy"), F.lit(1)) - 1).drop(
+        "_start", "_copy", "_tag", "_block", "_steps")
+    # Rows of few files or file parts would keep most cores idle in what follows
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = df.select(F.spark_partition_id().alias("part")).distinct().count()
+    return out.repartition(cores, name) if 2 * parts < cores else out

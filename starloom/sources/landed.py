@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sequence import number_rows
+from starloom.operators.sequence import number_lines
 from starloom.spec import DEFAULT_FILE_GLOB, SALE_COLUMNS
 
 
@@ -53,7 +53,6 @@ def scan_landed(sale_rows: DataFrame, work_path: str, glob: str = DEFAULT_FILE_G
 
 def number_landed(rows: DataFrame, work_path: str, start: int = 0, order: list | None = None) -> DataFrame:
     """``scan_landed`` for rows that are known to be loadable."""
-    key = [*(order or []), "source_file", "line_no"]
-    numbered = number_rows(rows, key, work_path, start=start)
+    numbered = number_lines(rows, [*(order or []), "source_file"], "line_no", work_path, start=start)
     return numbered.select("seq", "source_file", "line_no", *SALE_COLUMNS,
                            *[c for c in (order or []) if isinstance(c, str)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import lag_within_key, running_count_within_key, running_max_before
-from starloom.operators.sequence import number_rows
+from starloom.operators.sequence import number_lines, number_rows
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,22 @@ def test_number_rows_with_a_third_of_rows_copies_of_one_line(spark, scratch):
     hot = sorted(r.seq for r in out if r.f == "f0")
     assert hot == list(range(1, 301))
     assert sorted((r.f, r.n) for r in out) == sorted(rows)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_number_lines_with_gaps_and_copies_equals_number_rows(spark, scratch, broadcast_rows):
+    rnd = random.Random(3)
+    rows = [(f"f{f}", n) for f in range(3) for n in range(-5, 3000) if rnd.random() < 0.97 and not 1500 < n < 2700]
+    rows += rnd.sample(rows, 60) + [("f1", 7)] * 300
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "f string, n long").repartition(6)
+    out = number_lines(df, ["f"], "n", scratch, start=10, broadcast_rows=broadcast_rows).select("seq", "f", "n").collect()
+    assert [tuple(r) for r in sorted(out)] == [(i, *r) for i, r in enumerate(sorted(rows), 11)]
+
+
+def test_number_lines_leaves_wide_rows_where_they_are(spark, scratch):
+    path = f"{scratch}/rows"
+    spark.range(0, 4000, 1, 16).select(F.lit("f").alias("f"), F.col("id").alias("n"), F.uuid().alias("wide")).write.parquet(path)
+    numbered = number_lines(spark.read.parquet(path), ["f"], "n", f"{scratch}/numbers")
+    numbered.write.format("noop").mode("overwrite").save()
+    assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
