@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starloom.operators.ordered import running_count_within_key
-from starloom.session import materialize
+from starloom.session import BROADCAST_ROWS, broadcast_upto, materialize
 
 _LOW_BITS = (1 << 33) - 1
 #: Lines that are counted together by ``number_lines``.
 BLOCK = 1024
-#: Rows of a table of numbers that each task may hold.
-BROADCAST_ROWS = 2_000_000
 
 
 def key_starts(df: DataFrame, keys: Sequence[str], work_path: str, start: int = 0) -> DataFrame:
@@ -83,10 +81,6 @@ def number_rows(df: DataFrame, keys: Sequence[str], work_path: str,
         "_start", "_copy", "_tag")
 
 
-def _broadcast_upto(table: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(table) if table.count() <= rows else table
-
-
 def number_lines(df: DataFrame, groups: Sequence[str], line: str, work_path: str, start: int = 0,
                  name: str = "seq", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``number_rows`` by ``groups`` and then the whole number ``line``, for wide rows
@@ -113,8 +107,8 @@ def number_lines(df: DataFrame, groups: Sequence[str], line: str, work_path: str
     repeated = blocks.select(*groups, F.explode("_repeated").alias(line))
     ranks = _copy_ranks(tagged, repeated, [*groups, line], work_path)
     out = tagged.withColumn("_block", block).join(
-        _broadcast_upto(blocks.drop("_copies", "_repeated"), broadcast_rows), [*groups, "_block"]).join(
-        _broadcast_upto(ranks, broadcast_rows), "_tag", "left")
+        broadcast_upto(blocks.drop("_copies", "_repeated"), broadcast_rows), [*groups, "_block"]).join(
+        broadcast_upto(ranks, broadcast_rows), "_tag", "left")
     shift = F.element_at(F.filter("_steps", lambda s: s["line"] <= F.col(line)), -1)["shift"]
     out = out.withColumn(name, F.col("_start") + F.col(line) + shift + F.coalesce(F.col("_copy"), F.lit(1)) - 1).drop(
         "_start", "_copy", "_tag", "_block", "_steps")

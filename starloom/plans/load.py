@@ -10,7 +10,7 @@ a rerun of N replaces its own output and nothing else):
 4. merge customer, seller, store, supplier and date side by side; once supplier
    ids are there they are joined onto the records, so that product keys can be
    hashed, and product is merged;
-5. pick the first record of each new event id, swap natural keys for ids and
+5. swap natural keys for ids, pick the first record of each new event id and
    append the facts, after all dimensions;
 6. commit the batch, remove its work folder and, every few batches, add to the
    index of stored event ids that step 5 reads.
@@ -30,14 +30,22 @@ from starloom.operators.scd1 import DimensionSpec, merge
 from starloom.plans import dimensions
 from starloom.plans.event_ids import extend_id_runs, stored_ids
 from starloom.plans.storage import BatchInfo, Warehouse
-from starloom.session import in_parallel, materialize, new_run_dir, remove_run_dir, timestamp_lit
+from starloom.session import (
+    BROADCAST_ROWS,
+    broadcast_upto,
+    in_parallel,
+    materialize,
+    new_run_dir,
+    remove_run_dir,
+    timestamp_lit,
+)
 
 DEFAULT_LOAD_TS = dt.datetime(2024, 3, 20, 0, 0, 0)
 
 FACT_SOURCE_COLUMNS = [
     "seq", "event_id", "source_file", TYPED["id"], TYPED["sale_quantity"],
-    TYPED["sale_total_price"], "customer_email", "seller_email", "store_key",
-    "product_key", "supplier_key", DATES["sale_date"],
+    TYPED["sale_total_price"], "customer_email", "seller_id", "store_id",
+    "_product", "supplier_id", "date_id",
 ]
 
 
@@ -87,17 +95,18 @@ def _quarantine_rows(staged: DataFrame, *more: F.Column) -> DataFrame:
     )
 
 
-def _id_map(merged: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Key-to-id lookup of a materialized merge. It is read from Parquet, so
-    the planner sizes it from its files: small maps are broadcast, large ones
-    are joined by shuffle (and AQE re-decides from runtime sizes)."""
-    return merged.select(key, id_col)
+def _id_map(merged: DataFrame, key: str, id_col: str, few: bool = False) -> DataFrame:
+    """Key-to-id lookup of a materialized merge. Records are far wider than it, so it
+    is broadcast while it has a bounded number of rows; a larger one is joined by
+    shuffle. ``few`` says that it is known to have few enough."""
+    ids = merged.select(key, id_col)
+    return F.broadcast(ids) if few else broadcast_upto(ids)
 
 
-def keyed_rows(valid: DataFrame, suppliers: DataFrame) -> DataFrame:
+def keyed_rows(valid: DataFrame, suppliers: DataFrame, few: bool = False) -> DataFrame:
     """Valid staged rows with their supplier's id and the product key that
     includes it (supplier ids are resolved before product keys are hashed)."""
-    keyed = valid.join(_id_map(suppliers, "supplier_key", "supplier_id"), "supplier_key")
+    keyed = valid.join(_id_map(suppliers, "supplier_key", "supplier_id", few), "supplier_key")
     return keyed.withColumn("product_key", dimensions.product().key)
 
 
@@ -140,8 +149,9 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
 
     valid = staged.where("is_valid")
     event = F.when(F.col("is_valid"), F.col("event_id"))
-    low_seq, high_seq, low_event, high_event = staged.agg(
-        F.min("seq"), F.max("seq"), F.min(event), F.max(event)).first()
+    low_seq, high_seq, low_event, high_event, n_rows = staged.agg(
+        F.min("seq"), F.max("seq"), F.min(event), F.max(event), F.count(F.lit(1))).first()
+    few = n_rows <= BROADCAST_ROWS
     done_seq = last_loaded(earlier, batch_id, low_seq)
 
     def existing(table: str) -> DataFrame | None:
@@ -171,7 +181,7 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
         # Recomputed by each reader rather than stored: a join of the stored
         # staged rows with the stored supplier map, pruned to what each needs.
         both = in_parallel([lambda: store("dim_supplier", sup),
-                            lambda: dimension(keyed_rows(valid, sup), dimensions.product)])
+                            lambda: dimension(keyed_rows(valid, sup, few), dimensions.product)])
         return both[0] | both[1]
 
     merged: dict[str, DataFrame] = {}
@@ -179,21 +189,21 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
             lambda make=make: dimension(valid, make)
             for make in dimensions.INDEPENDENT if make is not dimensions.supplier]):
         merged |= made or {}
-    keyed = keyed_rows(valid, merged["dim_supplier"])
-
+    keyed = keyed_rows(valid, merged["dim_supplier"], few)
+
+    # Ids take the place of long keys before the rows are grouped by event. Customers
+    # and products are many, so their keys are swapped last, for the new facts only.
+    for table, key_col, id_col in [("dim_seller", "seller_email", "seller_id"), ("dim_store", "store_key", "store_id")]:
+        keyed = keyed.join(_id_map(merged[table], key_col, id_col, few), key_col)
+    dates = _id_map(merged["dim_date"].withColumnRenamed("full_date", DATES["sale_date"]), DATES["sale_date"], "date_id", few)
+    # The key's digits as bytes take half the room
+    keyed = keyed.join(dates, DATES["sale_date"]).withColumn("_product", F.unhex("product_key"))
     first = first_per_event(keyed, FACT_SOURCE_COLUMNS)
     stored = stored_ids(warehouse, valid, batch_id) if earlier else None
     fresh = new_events(first, stored, low_event, high_event)
-    for table, key_col, id_col, fact_col in [
-        ("dim_customer", "customer_email", "customer_id", "customer_id"),
-        ("dim_seller", "seller_email", "seller_id", "seller_id"),
-        ("dim_store", "store_key", "store_id", "store_id"),
-        ("dim_product", "product_key", "product_id", "product_id"),
-        ("dim_supplier", "supplier_key", "supplier_id", "supplier_id"),
-    ]:
-        fresh = fresh.join(_id_map(merged[table], key_col, id_col).withColumnRenamed(id_col, fact_col), key_col)
-    dates = _id_map(merged["dim_date"], "full_date", "date_id")
-    fresh = fresh.join(dates.withColumnRenamed("full_date", DATES["sale_date"]), DATES["sale_date"])
+    products = merged["dim_product"].select(F.unhex("product_key").alias("_product"), "product_id")
+    fresh = fresh.join(_id_map(merged["dim_customer"], "customer_email", "customer_id", few), "customer_email").join(
+        _id_map(products, "_product", "product_id", few), "_product")
     fact = fresh.select(
         F.col("seq").alias("fact_id"), "event_id", "source_file",
         F.col(TYPED["id"]).alias("source_row_id"), "customer_id", "seller_id",

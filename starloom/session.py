@@ -10,6 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows of a table of keys and numbers that every task may hold.
+BROADCAST_ROWS = 1_000_000
+
 _made: set[str] = set()
 
 
@@ -58,6 +61,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def broadcast_upto(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored, narrow table, to be broadcast if it has at most ``rows`` rows, so that
+    what it is joined with stays in place. Spark chooses the join for a larger one."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def in_parallel(tasks) -> list:
     """Run independent Spark jobs from a few driver threads; the scheduler
     interleaves their tasks on the executors."""
