@@ -8,6 +8,8 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import materialize, new_run_dir
+
 
 def customer_features(star: dict[str, DataFrame]) -> DataFrame:
     """Per customer with facts: revenue, facts, units, recency in days
@@ -28,7 +30,8 @@ def customer_features(star: dict[str, DataFrame]) -> DataFrame:
 def customer_segments(star: dict[str, DataFrame], k: int = 4, seed: int = 7) -> DataFrame:
     """Assign each customer a segment (0..k-1) by k-means on scaled
     revenue, frequency, units, recency and one-hot pet type."""
-    feats = customer_features(star)
+    # Every stage of the pipeline reads the features again
+    feats = materialize(customer_features(star), new_run_dir(star["fact_sales"].sparkSession, "features"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="pet_type", outputCol="pet_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["pet_idx"], outputCols=["pet_vec"]),
