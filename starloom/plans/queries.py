@@ -57,7 +57,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 @dataclass
 class _Prepared:
     numbered: DataFrame
-    staged: DataFrame
+    path: str
+    staged: DataFrame | None = None
     warehouse: Warehouse | None = None
 
 
@@ -74,18 +75,31 @@ def _key(spark: SparkSession, folder: str) -> tuple:
     return (spark.sparkContext.applicationId, folder, *sorted(state))
 
 
-def _prepared(spark: SparkSession, folder: str) -> _Prepared:
-    """Numbered and staged landed rows, materialized once per folder."""
+def _scanned(spark: SparkSession, folder: str) -> _Prepared:
+    """Numbered landed rows, with their numbers stored once per folder."""
     with _LOCK:
         k = _key(spark, folder)
         if k not in _CACHE:
             run = new_run_dir(spark, "rows")
-            numbered = scan_landed(table(spark, folder, "sale_rows"), f"{run}/numbered")
-            staged = materialize(stage_landed(numbered), f"{run}/staged")
-            _CACHE[k] = _Prepared(numbered, staged)
+            _CACHE[k] = _Prepared(scan_landed(table(spark, folder, "sale_rows"), f"{run}/numbered"), run)
         return _CACHE[k]
 
 
+def _prepared(spark: SparkSession, folder: str) -> _Prepared:
+    """Numbered and staged landed rows, materialized once per folder."""
+    p = _scanned(spark, folder)
+    with _LOCK:
+        if p.staged is None:
+            p.staged = materialize(stage_landed(p.numbered), f"{p.path}/staged")
+        return p
+
+
+def _messages_to_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed rows as event messages. They hold text only, so staged records aren't
+    stored for them, and Spark leaves out types and keys."""
+    return event_messages(stage_landed(_scanned(spark, folder).numbered))
+
+
 def loaded_star(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse loaded from the folder's landed rows (one batch, from
     empty tables, at the default load time), built once per session."""
@@ -114,7 +128,7 @@ def _keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- scans, cleaning, typing, keys -------------------------------------------
 def csv_multi_file_scan(spark, folder):
-    return _prepared(spark, folder).numbered
+    return _scanned(spark, folder).numbered
 
 
 def missing_value_normalize(spark, folder):
@@ -659,7 +673,7 @@ def csv_sales_publish(spark, folder):
     """Publish the landed rows as JSON event lines (in seq order), with a
     report of the rows sent beside them, and return the messages."""
     run = new_run_dir(spark, "publish")
-    msgs = event_messages(_prepared(spark, folder).staged)
+    msgs = _messages_to_publish(spark, folder)
     write_event_lines(msgs, f"{run}/events")
     profiles.rows_sent_by_file(msgs).write.parquet(f"{run}/rows_sent")
     return msgs
@@ -671,7 +685,7 @@ def csv_via_stream_load(spark, folder):
     from starloom.sources.messages import published_event_stream
 
     run = new_run_dir(spark, "via-stream")
-    write_event_lines(event_messages(_prepared(spark, folder).staged), f"{run}/events")
+    write_event_lines(_messages_to_publish(spark, folder), f"{run}/events")
     wh = Warehouse(spark, f"{run}/star")
     run_stream_load(published_event_stream(spark, f"{run}/events"), wh)
     return wh.current("fact_sales")

@@ -2,6 +2,7 @@
 
 from helpers import sale_row, sale_rows
 
+from starloom.plans import queries
 from starloom.plans.csv_load import load_landed, stage_landed
 from starloom.plans.load import keyed_rows
 from starloom.plans.storage import Warehouse
@@ -27,3 +28,10 @@ def test_supplier_ids_reach_records_without_moving_them(spark, scratch):
         assert "SortMergeJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_publishing_stores_no_staged_records(spark, scratch):
+    _sales(spark, 30).write.parquet(f"{scratch}/sale_rows.parquet")
+    messages = queries.csv_sales_publish(spark, scratch)
+    assert sorted(r.seq for r in messages.select("seq").collect()) == list(range(1, 30))
+    assert queries._scanned(spark, scratch).staged is None
