@@ -140,7 +140,8 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, batch_id: int | None = N
     notify = on_table_written or (lambda table: None)
 
     if not materialized:
-        staged = materialize(staged, work("staged"))
+        # The text of typed cells and dates isn't read again
+        staged = materialize(staged.drop(*TYPED, *DATES), work("staged"))
     if all_or_nothing:
         bad = _quarantine_rows(staged)
         n_bad = bad.count()
