@@ -85,10 +85,71 @@ def _runs(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, ...]
     return hash_runs(hashes, start, start + size), doc, start, least[start]
 
 
+#: Neighbouring runs of a text with the same smallest hash: the hash of them all, that of the
+#: first run, whether a run comes twice, and each run's hash, first line, start and end.
+STRETCHES = ("doc_id long, row long, least long, stretch long, at long, n int, run long, loops boolean, "
+             "runs array<long>, lines array<int>, starts array<int>, ends array<int>")
+
+
+def _stretches(part: pa.RecordBatch, size: int, shared: np.ndarray) -> pa.RecordBatch:
+    """The stretches of a batch of doc_id, text and row whose smallest hash is in the sketch ``shared``."""
+    data, at = text_bytes(part.column(1))
+    run, doc, start, least = _runs(data, at, size)
+    near = is_crowded(shared, (least % np.uint64(CELLS)).astype(np.int64))
+    run, doc, start, least = run[near], doc[near], start[near], least[near]
+    new = np.ones(len(run), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (least[1:] != least[:-1])
+    first, of = np.flatnonzero(new), np.cumsum(new) - 1
+    n = np.diff(np.append(first, len(run)))
+    order = np.lexsort((run, of))
+    twice = order[1:][(run[order[1:]] == run[order[:-1]]) & (of[order[1:]] == of[order[:-1]])]
+    begins, ends = word_edges(WORD_BYTES[data], at)
+    chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    lines = np.concatenate(([0], np.cumsum(data == 10)))
+    begin, end, text = begins[start], ends[start + size - 1], at[doc]
+
+    def lists(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+        return split_rows(values, of, len(first), kind)
+
+    return pa.RecordBatch.from_arrays([
+        part.column(0).take(pa.array(doc[first])), part.column(2).take(pa.array(doc[first])), pa.array(least[first].view(np.int64)),
+        pa.array(hash_runs(run, first, first + n).view(np.int64)), pa.array((start - np.searchsorted(begins, text))[first]),
+        pa.array(n, pa.int32()), pa.array(run[first].view(np.int64)), pa.array(np.bincount(of[twice], minlength=len(first)) > 0),
+        lists(run.view(np.int64), pa.int64()), lists(lines[begin] - lines[text], pa.int32()),
+        lists(chars[begin] - chars[text], pa.int32()), lists(chars[end] - chars[text], pa.int32())],
+        names=["doc_id", "row", "least", "stretch", "at", "n", "run", "loops", "runs", "lines", "starts", "ends"])
+
+
+def _common_parts(stretches: DataFrame, copies: DataFrame, hashes: DataFrame, work: str) -> DataFrame:
+    """The parts of different stretches with one of ``hashes`` whose runs the same documents
+    have: ``from`` and ``to`` in the stretch, the first run, who has them, and where a
+    stretch begins that holds their first occurrence in the same place."""
+    some = small(hashes.select("least"))
+    runs = stretches.join(some, "least").groupBy("stretch").agg(F.first("runs").alias("runs"))
+    each = materialize(copies.drop("run").join(some, "least").join(runs, "stretch"), f"{work}/differing").select(
+        "stretch", "first", "last", "occurrences", "docs", F.posexplode("runs").alias("i", "run"))
+    repeated = each.groupBy("run").agg(
+        F.min(F.struct("first.doc_id", (F.col("first.at") + F.col("i")).alias("at"))).alias("first"), F.max("last").alias("last"),
+        F.sum("occurrences").alias("occurrences"), F.bit_xor("docs").alias("docs")).where("first.doc_id < last").drop("last")
+    found = each.select("stretch", "i", "run").join(repeated, "run").withColumn(
+        "first", F.struct("first.doc_id", (F.col("first.at") - F.col("i")).alias("at")))
+    order = Window.partitionBy("stretch").orderBy("i")
+    told = F.struct("docs", "occurrences", "first")
+    new = F.coalesce((told != F.lag(told).over(order)) | (F.col("i") != F.lag("i").over(order) + 1), F.lit(True))
+    return found.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(order)).groupBy("stretch", "part").agg(
+        F.min("i").alias("from"), F.max("i").alias("to"), F.min_by("run", "i").alias("run"), F.min("docs").alias("docs"),
+        F.min("occurrences").alias("occurrences"), F.min("first").alias("first")).drop("part")
+
+
 def shared_runs(texts: DataFrame, size: int) -> DataFrame:
     """The longest passages made of runs of ``size`` words that several documents
     have, with the columns of ``repeated_passages``. Passages overlap where the
-    documents that share the words change."""
+    documents that share the words change.
+
+    Neighbouring runs with the same smallest hash are one stretch. Equal runs lie in
+    stretches with the same smallest hash, so only where such stretches differ are their
+    runs compared one by one, and once for all copies of a stretch.
+    """
     work = new_run_dir(texts.sparkSession, "runs")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,41 +168,34 @@ def shared_runs(texts: DataFrame, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                data, at = text_bytes(part.column(1))
-                run, doc, start, least = _runs(data, at, size)
-                near = is_crowded(shared.value, (least % np.uint64(CELLS)).astype(np.int64))
-                run, doc, start = run[near], doc[near], start[near]
-                begins, ends = word_edges(WORD_BYTES[data], at)
-                chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-                lines = np.concatenate(([0], np.cumsum(data == 10)))
-                begin, end, text = begins[start], ends[start + size - 1], at[doc]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(doc)), part.column(2).take(pa.array(doc)), pa.array(run.view(np.int64)),
-                    pa.array(start - np.searchsorted(begins, text)), pa.array(lines[begin] - lines[text], pa.int32()),
-                    pa.array(chars[begin] - chars[text]), pa.array(chars[end] - chars[text])],
-                    names=["doc_id", "row", "run", "at", "paragraph", "start", "end"])
+                yield _stretches(part, size, shared.value)
 
     numbered = texts.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    runs = materialize(numbered.mapInArrow(
-        cut, "doc_id long, row long, run long, at long, paragraph int, start long, end long"), f"{work}/runs")
-
-    place = F.struct("doc_id", "at")
-    repeated = runs.groupBy("run").agg(
-        F.min(place).alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("occurrences"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("docs")).where("first.doc_id < last")
-    order = Window.partitionBy("row").orderBy("at")
-    # Only what tells passages apart is moved; their places are looked up at both ends
-    hits = runs.select("doc_id", "row", "run", "at").join(repeated, "run").select(
-        "row", "at", "docs", "occurrences", (place != F.col("first")).alias("removed"))
-    told = F.struct("docs", "occurrences", "removed", (F.col("at") - F.row_number().over(order)).alias("gap"))
-    hits = hits.withColumn("told", told)
-    new = F.coalesce(F.col("told") != F.lag("told").over(order), F.lit(True))
-    passages = hits.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order)).groupBy("row", "passage").agg(
-        F.min("occurrences").alias("occurrences"), F.min("removed").alias("removed"), F.array(F.min("at"), F.max("at")).alias("ends"))
-    ends = materialize(passages.withColumn("at", F.explode("ends")).drop("ends"), f"{work}/ends")
-    return runs.join(small(ends), ["row", "at"]).groupBy("row", "passage").agg(
-        F.min("doc_id").alias("doc_id"), F.min("paragraph").alias("paragraph"), F.min("start").alias("start"), F.max("end").alias("end"),
-        (F.max("at") - F.min("at") + size).alias("n_words"), F.min_by("run", "at").alias("run"),
+    stretches = materialize(numbered.mapInArrow(cut, STRETCHES), f"{work}/stretches")
+    # What the copies of a stretch have in common; "first" is where the first one begins
+    copies = materialize(stretches.groupBy("least", "stretch").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("occurrences"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("docs"), F.min("run").alias("run"), F.min("n").alias("n"),
+        F.max("loops").alias("loops")), f"{work}/copies")
+    hashes = materialize(copies.groupBy("least").agg(
+        F.min("first.doc_id").alias("low"), F.max("last").alias("high"),
+        ((F.min("stretch") < F.max("stretch")) | F.max("loops")).alias("differ")).where("low < high").select("least", "differ"),
+        f"{work}/hashes")
+    whole = copies.join(small(hashes.where("NOT differ")), "least").select(
+        "stretch", F.lit(0).alias("from"), (F.col("n") - 1).alias("to"), "run", "docs", "occurrences", "first")
+    parts = materialize(whole.unionByName(_common_parts(stretches, copies, hashes.where("differ"), work)), f"{work}/parts")
+
+    # Parts of a text that follow each other and are shared by the same documents are one passage
+    hits = stretches.drop("run", "runs").join(small(parts), "stretch").select(
+        "doc_id", "row", "run", "docs", "occurrences", (F.struct("doc_id", "at") != F.col("first")).alias("removed"),
+        (F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"),
+        F.col("lines")[F.col("from")].alias("paragraph"), F.col("starts")[F.col("from")].alias("start"), F.col("ends")[F.col("to")].alias("end"))
+    order = Window.partitionBy("row").orderBy("from")
+    told = F.struct("docs", "occurrences", "removed")
+    new = F.coalesce((told != F.lag(told).over(order)) | (F.col("from") != F.lag("to").over(order) + 1), F.lit(True))
+    return hits.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(order)).groupBy("row", "passage").agg(
+        F.min("doc_id").alias("doc_id"), F.min("paragraph").alias("paragraph"), F.min("start").cast("long").alias("start"),
+        F.max("end").cast("long").alias("end"), (F.max("to") - F.min("from") + size).alias("n_words"), F.min_by("run", "from").alias("run"),
         F.min("occurrences").alias("occurrences"), F.min("removed").alias("removed")).select(
         "doc_id", "paragraph", "start", "end", "n_words", F.xxhash64("run", "n_words").alias("class_id"), "occurrences", "removed")
 

@@ -5,7 +5,7 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +127,48 @@ def test_shared_passages_are_found_and_the_first_stays(docs):
     assert repeated_passages.repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_shared_runs_equal_a_search_of_every_run(spark):
+    rnd, size = random.Random(4), 12
+    # Made-up words; pieces come in several documents, some of them one word again and again
+    pieces = [rnd.choices("abcdefgh", k=30) for _ in range(6)] + [["a"] * 25, ["a", "b"] * 15]
+    texts = [sum(rnd.choices(pieces, k=4), []) for _ in range(12)] + [[], ["a"] * 5]
+    for text in texts[:6]:
+        text[rnd.randrange(len(text))] = "x"
+    places = defaultdict(list)
+    for doc, text in enumerate(texts):
+        for at in range(len(text) - size + 1):
+            places[tuple(text[at:at + size])].append((doc, at))
+    expected = []
+    for doc, text in enumerate(texts):
+        last = None
+        for at in range(len(text) - size + 1):
+            found = places[tuple(text[at:at + size])]
+            docs = Counter(d for d, _ in found)
+            told = (frozenset(d for d, n in docs.items() if n % 2), len(found), (doc, at) != min(found)) if len(docs) > 1 else None
+            if told and told == last:
+                expected[-1][2] = 2 * (at + size) - 1
+            elif told:
+                expected.append([doc, 2 * at, 2 * (at + size) - 1, *told[1:]])
+            last = told
+    rows = spark.createDataFrame([(doc, " ".join(text)) for doc, text in enumerate(texts)], "doc_id long, text string")
+    got = repeated_passages.shared_runs(rows, size).select("doc_id", "start", "end", "occurrences", "removed").collect()
+    assert sorted(map(list, got)) == sorted(expected)
+
+
+def test_copies_of_a_text_store_far_fewer_rows_than_words(spark, monkeypatch):
+    stored, write = [], repeated_passages.materialize
+
+    def counted(table, path):
+        out = write(table, path)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeated_passages, "materialize", counted)
+    text = " ".join(f"w{i}" for i in range(2000))
+    assert repeated_passages.shared_runs(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"), 40).count() == 2
+    assert max(stored) < 1000
+
+
 def test_passages_are_found_across_short_lines_and_inside_long_ones(spark):
     rnd = random.Random(7)
     across, inside = words(rnd, 50), words(rnd, 40)
