@@ -1,6 +1,8 @@
 """What keeps the cost of large loads in proportion to their rows."""
 
-from helpers import sale_row, sale_rows
+import pytest
+from helpers import message, messages, sale_row, sale_rows
+from pyspark.errors import StreamingQueryException
 
 from starloom.plans import queries
 from starloom.plans.csv_load import load_landed, stage_landed
@@ -8,6 +10,8 @@ from starloom.plans.load import keyed_rows
 from starloom.plans.storage import Warehouse
 from starloom.session import materialize
 from starloom.sources.landed import scan_landed
+from starloom.sources.messages import table_message_stream
+from starloom.streaming import load as stream_load
 
 
 def _sales(spark, n: int):
@@ -35,3 +39,24 @@ def test_publishing_stores_no_staged_records(spark, scratch):
     messages = queries.csv_sales_publish(spark, scratch)
     assert sorted(r.seq for r in messages.select("seq").collect()) == list(range(1, 30))
     assert queries._scanned(spark, scratch).staged is None
+
+
+def test_a_restarted_stream_keeps_the_records_that_were_staged_before_the_stop(spark, scratch, monkeypatch):
+    rows = [message(i, id=str(i), customer_email=f"c{i}@example.com", seller_email="s@example.com", sale_date="3/4/2021",
+                    _source_file="a.csv", _event_id=f"a.csv:{i}") for i in range(5)]
+    messages(spark, rows).write.parquet(f"{scratch}/topic")
+    staged, stage = [], stream_load.stage_messages
+    monkeypatch.setattr(stream_load, "stage_messages", lambda decoded: staged.append(1) or stage(decoded))
+
+    def stop(table):
+        raise RuntimeError("stopped on purpose")
+
+    def load(**kw):
+        stream = stream_load.with_offset_seq(table_message_stream(spark, f"{scratch}/topic"))
+        return stream_load.run_stream_load(stream, Warehouse(spark, f"{scratch}/star"), **kw)
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            load(on_table_written=stop)
+    assert sorted(r.fact_id for r in load().current("fact_sales").collect()) == [1, 2, 3, 4, 5]
+    assert len(staged) == 1
