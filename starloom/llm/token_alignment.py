@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.text_batches import add_columns, split_rows
-from starloom.session import materialize, new_run_dir
+from starloom.session import arrow_batches_upto, materialize, new_run_dir
 
 #: At most so many pairs of ids can each have more than this part of all links. Their
 #: counts, 17 bytes each, are broadcast; links of rarer pairs are joined.
 FREQUENT = 2_000_000
+#: Links that a task holds at once, unless a single text has more.
+LINKS_AT_ONCE = 1_000_000
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -78,7 +80,7 @@ def overlaps(a_start: np.ndarray, a_end: np.ndarray, b_start: np.ndarray, b_end:
     return a, np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + low[a]
 
 
-def _by_links(batches: Iterator[pa.RecordBatch], limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+def _by_links(batches: Iterator[pa.RecordBatch], limit: int = LINKS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The batches in runs of rows that have about ``limit`` links; ``links`` is the last column."""
     for batch in batches:
         at = np.concatenate([[0], np.cumsum(batch.column(-1).value_lengths().to_numpy())])
@@ -163,7 +165,8 @@ def link_totals(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     the best of their id of B, ties included) and count_sum (the counts of all its links)."""
     spark = aligned.sparkSession
     work = new_run_dir(spark, "links")
-    counts = materialize(link_counts(aligned), f"{work}/counts")
+    with arrow_batches_upto(spark, 8 * LINKS_AT_ONCE):
+        counts = materialize(link_counts(aligned), f"{work}/counts")
     limit = (counts.agg(F.sum("count")).first()[0] or 0) / frequent
     # Not more than ``frequent`` rows can be above the limit
     known = counts.where(F.col("count") > limit).orderBy("link").toArrow()
@@ -189,8 +192,9 @@ def link_totals(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
                 names=["row", "doc", "n_links", "n_best", "count_sum", "rare"])
 
     doc = kept.schema["doc"].dataType.simpleString()
-    found = materialize(kept.mapInArrow(
-        total, f"row long, doc {doc}, n_links long, n_best long, count_sum long, rare array<long>"), f"{work}/totals")
+    with arrow_batches_upto(spark, 8 * LINKS_AT_ONCE):
+        found = materialize(kept.mapInArrow(
+            total, f"row long, doc {doc}, n_links long, n_best long, count_sum long, rare array<long>"), f"{work}/totals")
     rare = found.select("row", F.explode("rare").alias("link")).join(counts.where(F.col("count") <= limit), "link").groupBy("row").agg(
         F.count_if("best").alias("more_best"), F.sum("count").alias("more"))
     zero = F.lit(0).cast("long")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +68,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def arrow_batches_upto(spark: SparkSession, size: int) -> Iterator[None]:
+    """Jobs run inside hand rows to Python in batches of about ``size`` bytes at most,
+    for rows so wide that a task could not hold many of Spark's usual batches."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def broadcast_upto(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored, narrow table, to be broadcast if it has at most ``rows`` rows, so that
     what it is joined with stays in place. Spark chooses the join for a larger one."""

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from starloom.llm import token_alignment
 from starloom.llm.token_alignment import align_tokens, link_totals, load
 from starloom.session import materialize, new_run_dir
 
@@ -56,3 +57,18 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     aligned = materialize(align_tokens(docs, *FILES), new_run_dir(spark, "aligned"))
     assert link_totals(aligned).count() == 0
+
+
+def test_links_come_in_small_batches(spark, monkeypatch):
+    name, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
+
+    def stored(df, path):
+        sizes.append(int(spark.conf.get(name).rstrip("b")))
+        return materialize(df, path)
+
+    monkeypatch.setattr(token_alignment, "materialize", stored)
+    usual = spark.conf.get(name)
+    aligned = spark.createDataFrame([(1, [5, 5]), (2, [5, 7])], "doc_id long, links array<long>")
+    assert sorted(map(tuple, link_totals(aligned).collect())) == [(1, 2, 2, 6), (2, 2, 2, 4)]
+    assert sizes and max(sizes) <= 8_000_000
+    assert spark.conf.get(name) == usual
