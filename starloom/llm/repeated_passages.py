@@ -181,15 +181,20 @@ def shared_runs(texts: DataFrame, size: int) -> DataFrame:
         F.min("first.doc_id").alias("low"), F.max("last").alias("high"),
         ((F.min("stretch") < F.max("stretch")) | F.max("loops")).alias("differ")).where("low < high").select("least", "differ"),
         f"{work}/hashes")
-    whole = copies.join(small(hashes.where("NOT differ")), "least").select(
-        "stretch", F.lit(0).alias("from"), (F.col("n") - 1).alias("to"), "run", "docs", "occurrences", "first")
-    parts = materialize(whole.unionByName(_common_parts(stretches, copies, hashes.where("differ"), work)), f"{work}/parts")
-
+    whole = materialize(copies.join(small(hashes.where("NOT differ")), "least").select(
+        "stretch", F.lit(0).alias("from"), (F.col("n") - 1).alias("to"), "run", "docs", "occurrences", "first"), f"{work}/whole")
+    parts = materialize(_common_parts(stretches, copies, hashes.where("differ"), work), f"{work}/parts")
+    cut_up = materialize(parts.select("stretch").distinct(), f"{work}/cut")
+
+    # Only stretches that are shared in parts need the places of all their runs
+    ends_of = stretches.select("doc_id", "row", "stretch", "at", F.col("lines")[0].alias("paragraph"), F.col("starts")[0].alias("start"),
+                               F.element_at("ends", -1).alias("end")).join(small(whole), "stretch")
+    inside = stretches.drop("run", "runs").join(small(cut_up), "stretch", "left_semi").join(small(parts), "stretch").withColumns({
+        "paragraph": F.col("lines")[F.col("from")], "start": F.col("starts")[F.col("from")], "end": F.col("ends")[F.col("to")]})
     # Parts of a text that follow each other and are shared by the same documents are one passage
-    hits = stretches.drop("run", "runs").join(small(parts), "stretch").select(
+    hits = ends_of.unionByName(inside.select(ends_of.columns)).select(
         "doc_id", "row", "run", "docs", "occurrences", (F.struct("doc_id", "at") != F.col("first")).alias("removed"),
-        (F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"),
-        F.col("lines")[F.col("from")].alias("paragraph"), F.col("starts")[F.col("from")].alias("start"), F.col("ends")[F.col("to")].alias("end"))
+        (F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"), "paragraph", "start", "end")
     order = Window.partitionBy("row").orderBy("from")
     told = F.struct("docs", "occurrences", "removed")
     new = F.coalesce((told != F.lag(told).over(order)) | (F.col("from") != F.lag("to").over(order) + 1), F.lit(True))

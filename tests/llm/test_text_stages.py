@@ -169,6 +169,24 @@ def test_copies_of_a_text_store_far_fewer_rows_than_words(spark, monkeypatch):
     assert max(stored) < 1000
 
 
+def test_only_texts_shared_in_parts_move_the_places_of_all_runs(spark, monkeypatch):
+    moved, write = {}, repeated_passages.materialize
+
+    def counted(table, path):
+        out = write(table, path)
+        moved[path.rsplit("/", 1)[-1]] = out.count()
+        return out
+
+    monkeypatch.setattr(repeated_passages, "materialize", counted)
+    text = [f"w{i}" for i in range(300)]
+    rows = [(1, " ".join(text)), (2, " ".join(text))]
+    assert repeated_passages.shared_runs(spark.createDataFrame(rows, "doc_id long, text string"), 40).count() == 2
+    assert moved["cut"] == 0
+    rows.append((3, " ".join(text[:100])))
+    assert repeated_passages.shared_runs(spark.createDataFrame(rows, "doc_id long, text string"), 40).count() == 5
+    assert 0 < moved["cut"] < moved["stretches"] / 3
+
+
 def test_passages_are_found_across_short_lines_and_inside_long_ones(spark):
     rnd = random.Random(7)
     across, inside = words(rnd, 50), words(rnd, 40)
